@@ -93,27 +93,30 @@ def select_ranked(df: DataFrame, keys, value: str, targets: dict, weight: str |
     bins0 = bins0.withColumn("_t", F.explode(F.array(*[
         F.struct(F.lit(i).alias("tid"), fn(F.col("_tw")).cast("double").alias("t"))
         for i, fn in enumerate(targets.values())
-    ]))).select(*keys, "_r0", "_bw", F.col("_t.tid").alias("_tid"), F.col("_t.t").alias("_thr"))
-    chosen = _first_reaching(bins0, keys + ["_tid"], "_r0", "_bw", "_thr").select(*keys, "_tid", "_r0", "_thr")
+    ]))).select(*keys, "_r0", "_bw", "_tw", F.col("_t.tid").alias("_tid"), F.col("_t.t").alias("_thr"))
+    chosen = _first_reaching(bins0, keys + ["_tid"], "_r0", "_bw", "_thr") \
+        .select(*keys, "_tid", "_r0", "_thr", "_tw")
 
     carried = ["_r0"]
     for level in ("_r1", "_r2"):
         rows = base.alias("b").join(chosen.alias("c"), _on(keys, base, chosen, carried))
         rows = rows.select(*[F.col(f"b.{k}").alias(k) for k in keys], F.col("c._tid").alias("_tid"),
                            *[F.col(f"b.{c}").alias(c) for c in carried], F.col(f"b.{level}").alias(level),
-                           F.col("b._w").alias("_w"), F.col("c._thr").alias("_thr"))
+                           F.col("b._w").alias("_w"), F.col("c._thr").alias("_thr"), F.col("c._tw").alias("_tw"))
         bins = rows.groupBy(*keys, "_tid", *carried, level).agg(
-            F.sum("_w").alias("_bw"), F.first("_thr").alias("_thr"))
+            F.sum("_w").alias("_bw"), F.first("_thr").alias("_thr"), F.first("_tw").alias("_tw"))
         chosen = _first_reaching(bins, keys + ["_tid"], level, "_bw", "_thr").drop("_bw")
         carried = carried + [level]
 
     rows = base.alias("b").join(chosen.alias("c"), _on(keys, base, chosen, carried))
     rows = rows.select(*[F.col(f"b.{k}").alias(k) for k in keys], F.col("c._tid").alias("_tid"),
-                       F.col("b._x").alias("_x"), F.col("b._w").alias("_w"), F.col("c._thr").alias("_thr"))
-    values = rows.groupBy(*keys, "_tid", "_x").agg(F.sum("_w").alias("_bw"), F.first("_thr").alias("_thr"))
+                       F.col("b._x").alias("_x"), F.col("b._w").alias("_w"), F.col("c._thr").alias("_thr"),
+                       F.col("c._tw").alias("_tw"))
+    values = rows.groupBy(*keys, "_tid", "_x").agg(
+        F.sum("_w").alias("_bw"), F.first("_thr").alias("_thr"), F.first("_tw").alias("_tw"))
     picked = _first_reaching(values, keys + ["_tid"], "_x", "_bw", "_thr")
 
-    return picked.groupBy(*keys).agg(*[
+    return picked.groupBy(*keys).agg(F.first("_tw").alias("_total"), *[
         F.max(F.when(F.col("_tid") == i, F.col("_x"))).alias(name) for i, name in enumerate(names)
     ])
 
@@ -122,7 +125,7 @@ def group_quantiles(df: DataFrame, keys, value: str, probs: dict) -> DataFrame:
     """Exact linearly interpolated quantiles per group (position q x (n - 1) of the sorted values).
 
     ``probs`` maps output column names to probabilities. Groups with no
-    finite value get nulls. Equal to pandas ``quantile`` and DuckDB ``quantile_cont``.
+    finite value are absent. Equal to pandas ``quantile`` and DuckDB ``quantile_cont``.
     """
     targets = {}
     for name, q in probs.items():
@@ -130,29 +133,45 @@ def group_quantiles(df: DataFrame, keys, value: str, probs: dict) -> DataFrame:
         targets[f"_{name}_lo"] = lambda n, pos=pos: F.floor(pos(n)) + 1
         targets[f"_{name}_hi"] = lambda n, pos=pos: F.ceil(pos(n)) + 1
     keys = list(keys)
-    counts = df.where(_finite(F.col(value).cast("double"))).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"))
     picked = select_ranked(df, keys, value, targets)
-    joined = picked.alias("p").join(counts.alias("c"), _on(keys, picked, counts), "left")
     cols = []
     for name, q in probs.items():
-        pos = (F.col("c._n") - 1) * float(q)
+        pos = (F.col("_total") - 1) * float(q)
         frac = pos - F.floor(pos)
-        lo, hi = F.col(f"p._{name}_lo"), F.col(f"p._{name}_hi")
+        lo, hi = F.col(f"_{name}_lo"), F.col(f"_{name}_hi")
         cols.append(F.when(frac == 0, lo).otherwise(lo + frac * (hi - lo)).alias(name))
-    return joined.select(*[F.col(f"p.{k}").alias(k) for k in keys], *cols)
+    return picked.select(*keys, *cols)
+
+
+def _stacked(df: DataFrame, keys, columns: dict, extra=()) -> DataFrame:
+    """Long form (keys, _col, _x[, extra]) of several value columns, for one selection pass."""
+    parts = F.array(*[F.struct(F.lit(name).alias("c"), F.col(src).cast("double").alias("x"))
+                      for name, src in columns.items()])
+    return df.select(*keys, *extra, F.explode(parts).alias("_s")).select(
+        *keys, *extra, F.col("_s.c").alias("_col"), F.col("_s.x").alias("_x"))
+
+
+def _unstack(long: DataFrame, keys, names, value: str) -> DataFrame:
+    return long.groupBy(*keys).agg(*[F.max(F.when(F.col("_col") == n, F.col(value))).alias(n) for n in names])
 
 
 def group_medians(df: DataFrame, keys, columns: dict) -> DataFrame:
-    """Exact medians (average of the two middle values) of several columns per group."""
+    """Exact medians (average of the two middle values) of several columns per group, in one pass."""
     keys = list(keys)
-    parts = [group_quantiles(df, keys, src, {name: 0.5}) for name, src in columns.items()]
-    return reduce(lambda a, b: a.alias("a").join(b.alias("b"), _on(keys, a, b), "full").select(
-        *[F.coalesce(F.col(f"a.{k}"), F.col(f"b.{k}")).alias(k) for k in keys],
-        *[F.col(f"a.{c}") for c in a.columns if c not in keys],
-        *[F.col(f"b.{c}") for c in b.columns if c not in keys]), parts)
+    long = group_quantiles(_stacked(df, keys, columns), keys + ["_col"], "_x", {"_m": 0.5})
+    return _unstack(long, keys, list(columns), "_m")
 
 
 def weighted_lower_median(df: DataFrame, keys, value: str, weight: str, name: str) -> DataFrame:
     """First value (ascending) whose cumulative weight reaches half the group's total weight."""
-    return select_ranked(df, keys, value, {name: lambda tw: tw * 0.5}, weight=weight)
+    return select_ranked(df, keys, value, {name: lambda tw: tw * 0.5}, weight=weight).drop("_total")
+
+
+def weighted_lower_medians(df: DataFrame, keys, columns: dict, weight: str) -> DataFrame:
+    """Weighted lower medians of several columns per group in one pass, plus the total weight."""
+    keys = list(keys)
+    long = select_ranked(_stacked(df, keys, columns, extra=[weight]), keys + ["_col"], "_x",
+                         {"_m": lambda tw: tw * 0.5}, weight=weight)
+    out = long.groupBy(*keys).agg(F.first("_total").alias("total_weight"), *[
+        F.max(F.when(F.col("_col") == n, F.col("_m"))).alias(n) for n in columns])
+    return out

@@ -63,3 +63,36 @@ def headline_metrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.baseline_table(_preds(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) stating what some of these queries return,
+# used by the tests to check the Spark plans.
+REGRESSION_METRICS_SQL = """
+with pairs as (
+  select model, target, split, actual a, predicted p from holdout_predictions
+  where actual is not null and predicted is not null
+), firsts as (
+  select model, target, split, avg(a) ma, avg(abs(a)) mabs from pairs group by all
+), j as (
+  select p.*, f.ma, 1e-6 * greatest(f.mabs, 1.0) t from pairs p join firsts f using (model, target, split)
+)
+select model, target, split, count(*) n, sqrt(avg((a - p) * (a - p))) rmse, avg(abs(a - p)) mae,
+  case when max(a) > min(a) then 1 - sum((a - p) * (a - p)) / sum((a - ma) * (a - ma)) end r2,
+  100 * avg(case when abs(a) > t then abs(a - p) / abs(a) end) mape,
+  100 * avg(case when (abs(a) + abs(p)) / 2 > t then abs(a - p) / ((abs(a) + abs(p)) / 2) end) smape,
+  avg(a) mean_actual, avg(p) mean_predicted, avg(p) - avg(a) bias
+from j group by model, target, split
+"""
+
+ACTUAL_VS_PREDICTED_RANGE_SQL = """
+select model, target, least(min(actual), min(predicted)) low, greatest(max(actual), max(predicted)) high,
+  count(*) filter (where actual is not null and predicted is not null) n_points
+from holdout_predictions group by model, target
+"""
+
+RESIDUAL_FRAME_SQL = """
+select prediction_id, model, target, state, crop, actual, predicted, actual - predicted residual,
+  abs(actual - predicted) abs_residual,
+  case when abs(actual) > 1e-9 then (actual - predicted) / abs(actual) * 100 end pct_error, bootstrap_std
+from holdout_predictions where actual is not null and predicted is not null
+"""

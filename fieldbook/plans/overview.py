@@ -14,7 +14,7 @@ def prepare_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    flagged = quality.outlier_flags(panel.clean_returns(spark, data_dir))
+    flagged = quality.outlier_flags(panel.stored_clean_returns(spark, data_dir))
     return flagged.select("source_file", "line_no", "crop", "z_efficiency", "z_cost",
                           "efficiency_ratio", "is_outlier")
 

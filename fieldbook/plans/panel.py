@@ -15,8 +15,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldbook.operators import ingest, quality
+from fieldbook.session import cut_lineage
 from fieldbook.sources import tables
 
+# Materialised prepared panels of this process, keyed by session and input
+# folder: the prepared panel is the table every later query reads.
+_PREPARED: dict = {}
+
 
 def returns_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered lines projected to canonical raw text (repeats still present)."""
@@ -48,7 +53,24 @@ def clean_district(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepared_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.prepare(clean_returns(spark, data_dir))
+    """Clean panel with features and outlier flags, materialised once per session and folder.
+
+    The outlier medians read the clean panel several times, so it is
+    materialised first; the prepared result is materialised too and reused
+    by every query of the same session over the same input.
+    """
+    key = ("prepared", id(spark), spark.sparkContext.applicationId, data_dir)
+    if key not in _PREPARED:
+        _PREPARED[key] = cut_lineage(quality.prepare(stored_clean_returns(spark, data_dir)))
+    return _PREPARED[key]
+
+
+def stored_clean_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean panel materialised once per session and folder (read several times downstream)."""
+    key = ("clean", id(spark), spark.sparkContext.applicationId, data_dir)
+    if key not in _PREPARED:
+        _PREPARED[key] = cut_lineage(clean_returns(spark, data_dir))
+    return _PREPARED[key]
 
 
 def usable_panel(spark: SparkSession, data_dir: str) -> DataFrame:
