@@ -76,16 +76,17 @@ def residual_frame(preds: DataFrame) -> DataFrame:
 
 
 def residual_histogram(residuals: DataFrame, bins: int = 60) -> DataFrame:
-    bounds = residuals.groupBy("model", "target").agg(F.min("residual").alias("_m"), F.max("residual").alias("_M"))
+    bounds = residuals.groupBy("model", "target").agg(
+        F.min("residual").alias("_low"), F.max("residual").alias("_high"))
     joined = residuals.join(bounds, ["model", "target"])
-    w = (F.col("_M") - F.col("_m")) / bins
+    w = (F.col("_high") - F.col("_low")) / bins
     b = F.when(w == 0, F.lit(0)).otherwise(
-        F.least(F.floor((F.col("residual") - F.col("_m")) / w), F.lit(bins - 1))).cast("int")
-    counted = joined.groupBy("model", "target", b.alias("bin"), F.col("_m"), w.alias("_w")).agg(
+        F.least(F.floor((F.col("residual") - F.col("_low")) / w), F.lit(bins - 1))).cast("int")
+    counted = joined.groupBy("model", "target", b.alias("bin"), F.col("_low"), w.alias("_w")).agg(
         F.count(F.lit(1)).cast("bigint").alias("n"))
     return counted.select(
-        "model", "target", "bin", (F.col("_m") + F.col("bin") * F.col("_w")).alias("edge_low"),
-        (F.col("_m") + F.col("bin") * F.col("_w") + F.col("_w")).alias("edge_high"), "n",
+        "model", "target", "bin", (F.col("_low") + F.col("bin") * F.col("_w")).alias("edge_low"),
+        (F.col("_low") + F.col("bin") * F.col("_w") + F.col("_w")).alias("edge_high"), "n",
     ).orderBy("model", "target", "bin")
 
 
