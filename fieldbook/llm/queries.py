@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbook.llm import ngram_model, token_counts
+from fieldbook.llm import licenses, mixing, ngram_model, secrets, token_counts
 from fieldbook.sources.tables import read_table
 
 
@@ -29,3 +29,23 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_file: st
     """Bytes and tokens of every document, to plan budgets and find texts beyond a model's context."""
     file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return token_counts.count_tokens(read_table(spark, data_dir, "documents", ["doc_id", "text"]), file, max_tokens)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix to target weights takes."""
+    return mixing.words_taken(mixing.mix(read_table(spark, data_dir, "documents", ["doc_id", "text", "source"])))
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of secrets in every document: known forms, and strings that look random."""
+    found = secrets.find_secrets(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+    number = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id", number(0).alias("n_assign"), number(1).alias("n_access"), number(2).alias("n_hex"),
+        F.sha2(secrets.describe(F.col("spans"), len(secrets.KNOWN_FORMS)), 256).alias("base_sha256"),
+        secrets.describe(F.col("spans")).alias("spans"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that every document names or quotes."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
