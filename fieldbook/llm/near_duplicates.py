@@ -108,7 +108,7 @@ def _ordered_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 ends = np.searchsorted(target[order], np.arange(shards + 1))
                 for t in np.flatnonzero(np.diff(ends)):
                     at = order[ends[t]:ends[t + 1]]
-                    out.append((int(t), block, None, None, None, row[at].astype(np.uint32).tobytes(), own[at].tobytes()))
+                    out.append((int(t), block, None, None, None, row[at].astype(np.uint32).tobytes(), _packed(own[at])))
                 yield _batch(out, message_types)
 
     def count(table: pa.Table) -> pa.Table:
@@ -117,7 +117,7 @@ def _ordered_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
         if not len(sent):
             return own
         rows = [np.frombuffer(x.as_buffer(), np.uint32) for x in sent["rows"]]
-        grams = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in sent["grams"]])
+        grams = _unpacked(b"".join(x.as_buffer() for x in sent["grams"]))
         ends = np.cumsum([len(x) for x in rows])
         order = np.argsort(grams)
         ranked = grams[order]
@@ -152,6 +152,17 @@ def _ordered_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _packed(grams: np.ndarray) -> bytes:
+    """The lower 7 bytes of each hash, as much as identifies an n-gram."""
+    return grams.view(np.uint8).reshape(-1, 8)[:, :7].tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    grams = np.zeros((len(data) // 7, 8), np.uint8)
+    grams[:, :7] = np.frombuffer(data, np.uint8).reshape(-1, 7)
+    return grams.view(np.uint64).reshape(-1)
+
+
 def _in_order(grams: np.ndarray, rank: np.ndarray) -> np.ndarray:
     """N-grams as numbers that sort by rank first."""
     return (rank << np.uint64(57)) | (scramble(grams) & _IDENTITY)
