@@ -105,7 +105,7 @@ def draw_shards(slots: list[int], shard_blocks: int, seed: int) -> np.ndarray:
             drawn = np.minimum(random.multinomial(wanted, left / left.sum()), left)
             row, left = row + drawn, left - drawn
         rows.append(row)
-    return np.array(rows, np.int64).reshape(-1, len(left))
+    return np.array(rows, np.int64).reshape(len(rows), len(left))
 
 
 @dataclass(frozen=True)

@@ -93,8 +93,8 @@ def search(index: DataFrame, items: DataFrame, window: int = 13, slack: int = 0,
     turns = total // query_bytes + 1
     found = None
     for turn in range(turns):
-        part = _search(index, _prepared(asked.where(F.pmod(F.xxhash64("text"), F.lit(turns)) == turn).collect(), window)
-                       if total else None, slack, asked.schema["id"].dataType)
+        rows = asked.where(F.pmod(F.xxhash64("text"), F.lit(turns)) == turn).collect()
+        part = _search(index, _prepared(rows, window) if rows else None, slack, asked.schema["id"].dataType)
         found = part if found is None else found.unionByName(part)
     if turns == 1:
         return found.drop("block", "row")
