@@ -258,7 +258,6 @@ UNIT_TO_QUINTAL_FACTOR = {
     "qtl.": 1.0,
     "kilogram": 0.02,
     "kg": 0.02,
-    "kilogram(s)": 0.02,
     "kgs": 0.02,
     "ton": 20.0,
     "tons": 20.0,
@@ -380,8 +379,3 @@ def catalogue_median_price() -> float:
     if len(values) % 2:
         return values[mid]
     return (values[mid - 1] + values[mid]) / 2.0
-
-
-def known_states() -> list[str]:
-    """Canonical names of all states and union territories, sorted."""
-    return sorted(set(STATE_ALIASES.values()))

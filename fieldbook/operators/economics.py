@@ -27,34 +27,26 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.distinct()
 
 
+def _current(outputs: DataFrame) -> DataFrame:
+    """The best row per request of rows with ``output_ids``: latest issue, then model version, then output id."""
+    first = ("issued_at", "model_version", "output_id")
+    ranked = F.struct(*first, *[c for c in FORECAST_COLUMNS if c not in first])
+    best = outputs.groupBy("request_id").agg(
+        F.max(ranked).alias("_best"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("output_ids")))).alias("output_ids"))
+    return best.select("request_id", *[F.col(f"_best.{c}").alias(c) for c in FORECAST_COLUMNS],
+                       F.size("output_ids").cast("bigint").alias("n_versions"), "output_ids")
+
+
 def latest_forecasts(outputs: DataFrame) -> DataFrame:
-    """One current forecast per request: latest issue, then model version, then output id.
-
-    Implemented as a max over a struct ordered by the tie-break keys, an
-    aggregate whose result does not depend on the order or batching of the
-    inputs, so merging batches in any order (or twice) gives the same table.
-    """
-    ranked = F.struct(
-        F.col("issued_at"), F.col("model_version"), F.col("output_id"),
-        *[F.col(c) for c in FORECAST_COLUMNS if c not in ("issued_at", "model_version", "output_id")],
-    )
-    agg = outputs.groupBy("request_id").agg(
-        F.max(ranked).alias("_best"), F.count(F.lit(1)).cast("bigint").alias("n_versions"))
-    return agg.select("request_id", *[F.col(f"_best.{c}").alias(c) for c in FORECAST_COLUMNS], "n_versions")
+    """One current forecast per request; ``output_ids`` are all forecasts issued for it, ``n_versions`` their number."""
+    return _current(outputs.withColumn("output_ids", F.array("output_id")))
 
 
 def merge_forecasts(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert a batch of issued forecasts into the current table (newer replaces older)."""
-    cols = ["request_id", *FORECAST_COLUMNS]
-    expanded = current.select(*cols, F.col("n_versions")).unionByName(
-        batch.select(*cols, F.lit(1).cast("bigint").alias("n_versions")))
-    ranked = F.struct(
-        F.col("issued_at"), F.col("model_version"), F.col("output_id"),
-        *[F.col(c) for c in FORECAST_COLUMNS if c not in ("issued_at", "model_version", "output_id")],
-    )
-    agg = expanded.groupBy("request_id").agg(
-        F.max(ranked).alias("_best"), F.sum("n_versions").cast("bigint").alias("n_versions"))
-    return agg.select("request_id", *[F.col(f"_best.{c}").alias(c) for c in FORECAST_COLUMNS], "n_versions")
+    """Merges issued forecasts into the current table; a batch merged twice, or in another order, changes nothing."""
+    columns = ["request_id", *FORECAST_COLUMNS, "output_ids"]
+    return _current(current.select(*columns).unionByName(
+        batch.withColumn("output_ids", F.array("output_id")).select(*columns)))
 
 
 def catalogue_price(crop: Column) -> Column:
@@ -186,8 +178,3 @@ def profit_waterfall(assessed: DataFrame) -> DataFrame:
         F.struct(F.lit(3).alias("step"), F.lit("Profit").alias("component"), F.col("profit").alias("amount")),
     )
     return assessed.select("request_id", F.explode(parts).alias("w")).select("request_id", "w.*")
-
-
-def top_by(df: DataFrame, partition, order, n: int) -> DataFrame:
-    win = Window.partitionBy(*partition).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(win)).filter(F.col("_rn") <= n).drop("_rn")

@@ -175,6 +175,8 @@ def calibrate_interval_factor(spark: SparkSession, preds: DataFrame, nominal: fl
         covered = spans.where((F.col("target") == target) & (F.col("_s") <= factor) & (F.col("_e") >= factor)).count()
         out.append((target, float(factor), 100.0 * raw_cov, 100.0 * covered / n, n))
     spans.unpersist()
+    without = {row["target"] for row in preds.select("target").distinct().collect()} - {row[0] for row in out}
+    out += [(target, 1.0, None, None, 0) for target in sorted(without)]
     schema = "target string, factor double, raw_coverage_pct double, calibrated_coverage_pct double, n bigint"
     return spark.createDataFrame(out, schema)
 
@@ -246,7 +248,7 @@ def group_mean_baselines(preds: DataFrame) -> DataFrame:
     state = fit.groupBy("target", "state").agg(F.avg("actual").alias("_state"))
     joined = test.join(g, "target", "left").join(crop, ["target", "crop"], "left") \
         .join(state, ["target", "state"], "left")
-    clip = lambda c: F.greatest(c, F.lit(0.0))
+    clip = lambda c: F.when(c.isNotNull(), F.greatest(c, F.lit(0.0)))
     parts = {
         "global_mean": clip(F.col("_global")),
         "crop_mean": clip(F.coalesce(F.col("_crop"), F.col("_global"))),
@@ -280,6 +282,3 @@ def headline_metrics(preds: DataFrame, intervals: DataFrame) -> DataFrame:
         "target", "r2", "log_r2", "rmse", "mae", "smape", "coverage_pct", "n_calibration", "n_test"
     ).orderBy("target")
 
-
-def top_k(df: DataFrame, order, k: int) -> DataFrame:
-    return df.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))

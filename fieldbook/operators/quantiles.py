@@ -20,6 +20,11 @@ Every shuffle carries aggregated bins, never a whole group, and the result is
 exact (it is not an approximation). The same machinery serves unweighted
 quantiles (weight 1, k-th smallest value) and weighted lower medians.
 
+Weights are turned into whole numbers before they are summed, so a running sum
+does not depend on the order of addition and a group whose weight splits exactly
+in half gets its lower value. The bins chosen at a level are a small table; it is
+written first, so that Spark sends it to the rows instead of moving the rows.
+
 Rows with a null or non-finite value are ignored. Null group keys form their
 own group (keys are compared null-safely).
 """
@@ -31,9 +36,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldbook.session import written
+
 _BITS = 12
 _SPAN = 1 << _BITS
 _EXP_OFFSET = 1100
+#: Weights are counted in units of 2**-40.
+_UNIT = float(1 << 40)
 
 
 def _finite(c: Column) -> Column:
@@ -81,7 +90,8 @@ def select_ranked(df: DataFrame, keys, value: str, targets: dict, weight: str |
     """
     keys = list(keys)
     names = list(targets)
-    w = F.col(weight).cast("double") if weight else F.lit(1.0)
+    whole = "decimal(38,0)" if weight else "long"
+    w = F.round(F.col(weight) * _UNIT).cast("decimal(28,0)") if weight else F.lit(1).cast("long")
     base = (
         df.select(*[F.col(k) for k in keys], F.col(value).cast("double").alias("_x"), w.alias("_w"))
         .where(_finite(F.col("_x")) & F.col("_w").isNotNull())
@@ -91,11 +101,12 @@ def select_ranked(df: DataFrame, keys, value: str, targets: dict, weight: str |
     bins0 = base.groupBy(*keys, "_r0").agg(F.sum("_w").alias("_bw"))
     bins0 = bins0.withColumn("_tw", F.sum("_bw").over(Window.partitionBy(*keys)))
     bins0 = bins0.withColumn("_t", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("tid"), fn(F.col("_tw")).cast("double").alias("t"))
+        F.struct(F.lit(i).alias("tid"), fn(F.col("_tw")).cast(whole).alias("t"))
         for i, fn in enumerate(targets.values())
     ]))).select(*keys, "_r0", "_bw", "_tw", F.col("_t.tid").alias("_tid"), F.col("_t.t").alias("_thr"))
     chosen = _first_reaching(bins0, keys + ["_tid"], "_r0", "_bw", "_thr") \
         .select(*keys, "_tid", "_r0", "_thr", "_tw")
+    chosen = written(chosen, "chosen-bins")
 
     carried = ["_r0"]
     for level in ("_r1", "_r2"):
@@ -106,6 +117,7 @@ def select_ranked(df: DataFrame, keys, value: str, targets: dict, weight: str |
         bins = rows.groupBy(*keys, "_tid", *carried, level).agg(
             F.sum("_w").alias("_bw"), F.first("_thr").alias("_thr"), F.first("_tw").alias("_tw"))
         chosen = _first_reaching(bins, keys + ["_tid"], level, "_bw", "_thr").drop("_bw")
+        chosen = written(chosen, "chosen-bins")
         carried = carried + [level]
 
     rows = base.alias("b").join(chosen.alias("c"), _on(keys, base, chosen, carried))
@@ -164,14 +176,14 @@ def group_medians(df: DataFrame, keys, columns: dict) -> DataFrame:
 
 def weighted_lower_median(df: DataFrame, keys, value: str, weight: str, name: str) -> DataFrame:
     """First value (ascending) whose cumulative weight reaches half the group's total weight."""
-    return select_ranked(df, keys, value, {name: lambda tw: tw * 0.5}, weight=weight).drop("_total")
+    return select_ranked(df, keys, value, {name: lambda tw: F.ceil(tw / 2)}, weight=weight).drop("_total")
 
 
 def weighted_lower_medians(df: DataFrame, keys, columns: dict, weight: str) -> DataFrame:
     """Weighted lower medians of several columns per group in one pass, plus the total weight."""
     keys = list(keys)
     long = select_ranked(_stacked(df, keys, columns, extra=[weight]), keys + ["_col"], "_x",
-                         {"_m": lambda tw: tw * 0.5}, weight=weight)
-    out = long.groupBy(*keys).agg(F.first("_total").alias("total_weight"), *[
+                         {"_m": lambda tw: F.ceil(tw / 2)}, weight=weight)
+    out = long.groupBy(*keys).agg((F.first("_total").cast("double") / _UNIT).alias("total_weight"), *[
         F.max(F.when(F.col("_col") == n, F.col("_m"))).alias(n) for n in columns])
     return out

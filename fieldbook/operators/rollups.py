@@ -197,13 +197,6 @@ def state_crop_matrix(usable: DataFrame, value: str = "median_efficiency") -> Da
     return out.select("state", "crop", F.col("value").cast("double")).orderBy("state", "crop")
 
 
-def state_crop_pivot(usable: DataFrame, value: str = "median_efficiency") -> DataFrame:
-    """Wide rendering: one row per state, one column per crop (crop list computed first)."""
-    long = state_crop_matrix(usable, value)
-    crops = [r[0] for r in long.select("crop").distinct().orderBy("crop").collect()]
-    return long.groupBy("state").pivot("crop", crops).agg(F.first("value")).orderBy("state")
-
-
 def efficiency_vs_cost(usable: DataFrame, dimension: str = "state") -> DataFrame:
     """Quadrant of each group against the medians of the group medians."""
     med = group_medians(usable, [dimension], {

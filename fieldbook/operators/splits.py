@@ -33,21 +33,12 @@ def random_split(df: DataFrame, seed: int = DEFAULT_SEED, test_share: float = 0.
 def group_split(df: DataFrame, group: str = "state", seed: int = DEFAULT_SEED, test_share: float = 0.2) -> DataFrame:
     """Hold out whole groups: the label depends only on the group value and the seed.
 
-    Groups are ordered by their hash draw and the first round(share x groups)
-    (at least one, and at most all but one when there are two or more) are
-    test; ordering the distinct groups touches only the small group table.
+    Each group is drawn on its own, so ``test_share`` is met on average over groups
+    and a group keeps its label when others come or go.
     """
-    u = unit_uniform(seed, "group", F.col("group_value"))
-    groups = df.select(F.col(group).cast("string").alias("group_value")).distinct().withColumn("_u", u)
-    n = F.count(F.lit(1)).over(Window.partitionBy())
-    pos = F.row_number().over(Window.orderBy("_u", "group_value"))
-    want = F.greatest(F.least(F.round(n * test_share), n - 1), F.lit(1))
-    labelled = groups.select("group_value", F.when((pos <= want) & (n >= 2), "test")
-                             .when(n < 2, F.when(F.col("_u") < test_share, "test").otherwise("train"))
-                             .otherwise("train").alias("split"))
-    keyed = df.withColumn("group_value", F.col(group).cast("string"))
-    return keyed.join(F.broadcast(labelled), keyed["group_value"].eqNullSafe(labelled["group_value"]), "left") \
-        .drop(labelled["group_value"])
+    value = F.col(group).cast("string")
+    return df.withColumn("group_value", value).withColumn(
+        "split", F.when(unit_uniform(seed, "group", F.col("group_value")) < test_share, "test").otherwise("train"))
 
 
 def chronological_split(df: DataFrame, share: float = 0.8) -> DataFrame:

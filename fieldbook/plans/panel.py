@@ -15,12 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldbook.operators import ingest, quality
-from fieldbook.session import cut_lineage
+from fieldbook.session import derived_table
 from fieldbook.sources import tables
 
-# Materialised prepared panels of this process, keyed by session and input
-# folder: the prepared panel is the table every later query reads.
-_PREPARED: dict = {}
+#: To be raised when a rule of cleaning or flagging changes, so that stored panels are built anew.
+RULES_VERSION = 1
 
 
 def returns_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,24 +52,19 @@ def clean_district(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepared_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean panel with features and outlier flags, materialised once per session and folder.
+    """Clean panel with features and outlier flags: the table that roll-ups and rankings read.
 
-    The outlier medians read the clean panel several times, so it is
-    materialised first; the prepared result is materialised too and reused
-    by every query of the same session over the same input.
+    It is written once for each state of the delivered files; see
+    :func:`fieldbook.session.derived_table`.
     """
-    key = ("prepared", id(spark), spark.sparkContext.applicationId, data_dir)
-    if key not in _PREPARED:
-        _PREPARED[key] = cut_lineage(quality.prepare(stored_clean_returns(spark, data_dir)))
-    return _PREPARED[key]
+    return derived_table(spark, f"prepared-panel-{RULES_VERSION}", tables.table_path(data_dir, "crop_returns"),
+                         lambda: quality.prepare(stored_clean_returns(spark, data_dir)))
 
 
 def stored_clean_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean panel materialised once per session and folder (read several times downstream)."""
-    key = ("clean", id(spark), spark.sparkContext.applicationId, data_dir)
-    if key not in _PREPARED:
-        _PREPARED[key] = cut_lineage(clean_returns(spark, data_dir))
-    return _PREPARED[key]
+    """The clean panel, written once for each state of the delivered files."""
+    return derived_table(spark, f"clean-panel-{RULES_VERSION}", tables.table_path(data_dir, "crop_returns"),
+                         lambda: clean_returns(spark, data_dir))
 
 
 def usable_panel(spark: SparkSession, data_dir: str) -> DataFrame:

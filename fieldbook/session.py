@@ -1,10 +1,12 @@
-"""Session helpers: scratch locations and lineage cuts."""
+"""Where jobs keep intermediate and derived tables."""
 
 from __future__ import annotations
 
+import hashlib
+import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -12,16 +14,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
     Jobs that must survive executor loss write intermediate tables and
-    streaming progress under it. It is read from the session; a job never
-    invents a machine-local folder.
+    streaming progress under it. Only a local session that names none gets a
+    new temporary folder, for as long as it lives.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local["):
+        root = tempfile.mkdtemp(prefix="fieldbook-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared, durable folder"
-        )
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared, durable folder")
     return root.rstrip("/")
 
 
@@ -30,23 +31,74 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/fieldbook/{name}/{uuid.uuid4().hex}"
 
 
-def has_checkpoint_root(spark: SparkSession) -> bool:
-    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet and read back: it is computed once and its size is known to later joins."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _file_system(spark: SparkSession, path: str):
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    system, target = _file_system(spark, path)
+    return system.exists(target)
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once and cut its lineage.
 
-    With a shared checkpoint folder configured the data is written there
-    (reliable: survives the loss of any executor). Without one it is
-    persisted to executor memory and disk; a lost block is then recomputed
-    from the lineage, which is still correct.
+def files_stamp(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of a table's files; it changes when files are added or replaced."""
+    system, target = _file_system(spark, path)
+    found, files = [], system.listFiles(target, True)
+    while files.hasNext():
+        file = files.next()
+        found.append(f"{file.getPath()}:{file.getLen()}:{file.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:32]
+
+
+def derived_table(spark: SparkSession, name: str, source: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table ``name`` derived from the files at ``source``: read if it is there, else built and written.
+
+    It lies under the checkpoint root by the stamp of its source, so later jobs and
+    sessions share it, and new or changed files lead to a new one. It appears under
+    its name only when it is complete.
     """
+    path = f"{checkpoint_root(spark)}/fieldbook/{name}/{files_stamp(spark, source)}"
+    if not path_exists(spark, path):
+        fresh = scratch_path(spark, f"{name}-unfinished")
+        build().write.parquet(fresh)
+        system, target = _file_system(spark, path)
+        system.mkdirs(target.getParent())
+        system.rename(spark._jvm.org.apache.hadoop.fs.Path(fresh), target)
+    return spark.read.parquet(path)
+
+
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    system, target = _file_system(spark, path)
+    if not system.exists(target):
+        return []
+    return sorted(int(f.getPath().getName()) for f in system.listStatus(target) if f.getPath().getName().isdigit())
+
+
+def published(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete version of a table that :func:`publish` writes, if there is one."""
+    found = _versions(spark, path)
+    return spark.read.parquet(f"{path}/{found[-1]}") if found else None
+
+
+def publish(df: DataFrame, path: str) -> DataFrame:
+    """Replaces a table as a whole: readers see the old version until the new one is complete."""
     spark = df.sparkSession
-    if has_checkpoint_root(spark):
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-        return df.checkpoint(eager=True)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    fresh = f"{path}/unfinished-{uuid.uuid4().hex}"
+    df.write.parquet(fresh)
+    system, target = _file_system(spark, f"{path}/{(_versions(spark, path) or [0])[-1] + 1}")
+    if not system.rename(spark._jvm.org.apache.hadoop.fs.Path(fresh), target):
+        raise RuntimeError(f"could not publish {path}")
+    return spark.read.parquet(target.toString())
+
+
+def table_home(spark: SparkSession, name: str, source: str) -> str:
+    """The lasting folder of the table ``name`` that belongs to the input at ``source``."""
+    return f"{checkpoint_root(spark)}/fieldbook/{name}/{hashlib.sha256(source.encode()).hexdigest()[:32]}"

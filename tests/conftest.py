@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 
 @pytest.fixture(scope="session")
 def spark():
+    # Spark's Python workers import the package too.
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [root, os.environ.get("PYTHONPATH")]))
     scratch = tempfile.mkdtemp(prefix="fieldbook-tests-")
     session = (
         SparkSession.builder.master("local[8]")
