@@ -91,7 +91,7 @@ def residual_histogram(residuals: DataFrame, bins: int = 60) -> DataFrame:
 
 
 # ---------------------------------------------------------------- intervals
-def _interval_bounds(p: Column, q10: Column, q90: Column, f: Column) -> tuple[Column, Column]:
+def interval_bounds(p: Column, q10: Column, q90: Column, f: Column) -> tuple[Column, Column]:
     ql = F.when(q10.isNotNull(), F.greatest(q10, F.lit(0.0)))
     qh = F.when(q90.isNotNull(), F.greatest(q90, F.lit(0.0)))
     lo = F.coalesce(p - f * (p - ql), F.lit(0.0))
@@ -186,7 +186,7 @@ def apply_interval(preds: DataFrame, factors: DataFrame) -> DataFrame:
     rows = preds.where((F.col("model") == "primary") & F.col("predicted").isNotNull())
     joined = rows.join(F.broadcast(factors.select("target", "factor")), "target", "left")
     f = F.coalesce(F.col("factor"), F.lit(1.0))
-    lo, hi = _interval_bounds(F.col("predicted"), F.col("q10"), F.col("q90"), f)
+    lo, hi = interval_bounds(F.col("predicted"), F.col("q10"), F.col("q90"), f)
     return joined.select("prediction_id", "target", "predicted", lo.alias("lower"), hi.alias("upper"),
                          "actual", "split", "record_id")
 
