@@ -24,15 +24,14 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fieldbook.llm.batches import measure_texts
-from fieldbook.llm.words import SPACED, Chunk, chunks, scramble, window_hashes
+from fieldbook.llm.words import SPACED, Chunk, chunks, multipliers, scramble
 from fieldbook.session import scratch_path
 
 _BEGIN, _END = np.uint64(0x5BE0CD19137E2179), np.uint64(0x1F83D9ABFB41BD6B)
 #: N-grams a task gathers before it deals them out.
-_GATHERED = 2_000_000
+_GATHERED = 1_000_000
 #: Files over which the n-grams of one first word are spread.
 _SPREAD = 8
 _GRAMS = "shard int, grams binary, counts binary"
@@ -134,8 +133,10 @@ def _key(columns: list[np.ndarray]) -> np.ndarray:
     """One hash for each n-gram given by its words' hashes."""
     if len(columns) == 1:
         return columns[0]
-    flat = np.stack(columns, 1).reshape(-1)
-    return window_hashes(flat, len(columns))[::len(columns)]
+    total = np.zeros(len(columns[0]), np.uint64)
+    for column, factor in zip(columns, multipliers(len(columns)), strict=True):
+        total += column * factor
+    return scramble(total)
 
 
 def _shard(first: np.ndarray, last: np.ndarray, shards: int) -> np.ndarray:

@@ -127,7 +127,8 @@ def _hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, splitter: Spli
     return out
 
 
-def _multipliers(size: int) -> np.ndarray:
+def multipliers(size: int) -> np.ndarray:
+    """Odd factors that tell the places in a run of ``size`` words apart."""
     return np.random.Generator(np.random.PCG64(size)).integers(0, 1 << 63, size, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -135,7 +136,7 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hashes of all runs of ``size`` consecutive words; the caller drops runs across texts."""
     count = max(0, len(hashes) - size + 1)
     out = np.zeros(count, np.uint64)
-    for k, factor in enumerate(_multipliers(size)):
+    for k, factor in enumerate(multipliers(size)):
         out += hashes[k:k + count] * factor
     return scramble(out)
 
