@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fieldbook.functions import refdata as R
 from fieldbook.functions import text as T
+from fieldbook.session import written
 
 PANEL_COLUMNS = (
     "source_file", "line_no", "year", "state", "recommended_zone", "crop", "variety",
@@ -98,8 +99,8 @@ def _finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
 
 
-# Text rules: cell column -> canonical columns. Each is a DataFrame transform so
-# it can run either on the rows themselves or once per distinct spelling.
+# Text rules: cell column -> canonical columns. Each is a DataFrame transform that
+# runs once per distinct spelling.
 def _state_rule(df, src):
     return df.select("*", T.canonical_state(F.col(src)).alias("state"))
 
@@ -148,55 +149,40 @@ TEXT_RULES = {
     "year": (_year_rule, ("year",)),
 }
 
-# Largest number of distinct spellings of one column canonicalised once per
-# spelling and broadcast back; beyond it the rules run on the rows themselves.
-DICTIONARY_LIMIT = 2_000_000
 
+def _spellings(lines: DataFrame) -> DataFrame:
+    """Every distinct text (null included) that a text rule has to read, as a table of ``column_name`` and ``cell``.
 
-def _apply_by_dictionary(df: DataFrame, spellings: DataFrame, src: str, rule, outs) -> DataFrame:
-    """Canonicalise each distinct spelling once and broadcast the small result back."""
-    key = f"_key_{src}"
-    mapped = rule(spellings, src).select(F.col(src).alias(key), *outs)
-    joined = df.join(F.broadcast(mapped), df[src].eqNullSafe(mapped[key]), "left")
-    return joined.drop(key)
+    It is small but dealt to as many files as there are cores, as the rules are costly.
+    """
+    cells = [F.struct(F.lit(name).alias("column_name"), T.null_cells(F.col(RAW_TEXT[name])).alias("cell")) for name in TEXT_RULES]
+    return written(lines.select(F.explode(F.array(*cells)).alias("c")).select("c.*").distinct()
+                   .repartition(lines.sparkSession.sparkContext.defaultParallelism), "spellings")
 
 
-def annotate(canonical_raw: DataFrame, dictionary_limit: int | None = DICTIONARY_LIMIT,
-             vocabulary: DataFrame | None = None) -> DataFrame:
+def annotate(canonical_raw: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
     """Parse every line and attach the validity checks (no row is removed here).
 
     Input: output of ``to_canonical`` (one row per distinct line). Output keeps
     the raw text (for quarantine and audit), the parsed panel values, one
     boolean column per drop reason and ``is_dropped``.
 
-    Text columns repeat a limited vocabulary of spellings, so each is
-    canonicalised once per distinct spelling and joined back with a broadcast
-    hash join. The number of distinct spellings is checked first (one
-    approximate count per column, in one pass); a column with more than
-    ``dictionary_limit`` spellings is canonicalised row by row instead, which
-    needs no shuffle at all. ``vocabulary`` is the frame the spellings are
-    read from (default: the input); passing the raw scan keeps the
-    dictionaries independent of any de-duplication shuffle.
+    Text columns repeat a limited vocabulary, so each rule runs once per distinct
+    spelling and its result is joined back. One scan collects the spellings of all
+    columns into a stored table, so Spark knows its size and broadcasts it only
+    where it is small. ``vocabulary`` is the frame the spellings are read from
+    (default: the input); the raw scan spares a second de-duplication.
     """
-    vocabulary = canonical_raw if vocabulary is None else vocabulary
+    spellings = _spellings(canonical_raw if vocabulary is None else vocabulary)
     staged = canonical_raw.select(
         "*",
         *[T.null_cells(F.col(RAW_TEXT[c])).alias(f"_cell_{c}") for c in R.CANONICAL_COLUMNS],
     )
     cells = {c: F.col(f"_cell_{c}") for c in R.CANONICAL_COLUMNS}
-    sizes = {}
-    if dictionary_limit:
-        counts = vocabulary.agg(*[
-            F.approx_count_distinct(RAW_TEXT[name], 0.05).alias(name) for name in TEXT_RULES
-        ]).first()
-        sizes = {name: counts[name] for name in TEXT_RULES}
     for name, (rule, outs) in TEXT_RULES.items():
-        src = f"_cell_{name}"
-        if dictionary_limit and sizes[name] <= dictionary_limit:
-            spellings = vocabulary.select(T.null_cells(F.col(RAW_TEXT[name])).alias(src)).distinct()
-            staged = _apply_by_dictionary(staged, spellings, src, rule, outs)
-        else:
-            staged = rule(staged, src)
+        own = spellings.where(F.col("column_name") == name).select(F.col("cell").alias("_spelling"))
+        mapped = rule(own, "_spelling").select("_spelling", *outs)
+        staged = staged.join(mapped, cells[name].eqNullSafe(F.col("_spelling")), "left").drop("_spelling")
     amounts = {c: T.parse_amount(cells[c]) for c in ("quantity", "production", "cost")}
     parsed = staged.select("*", *[v.alias(c) for c, v in amounts.items()])
     parsed = parsed.select("*", *[

@@ -2,28 +2,26 @@
 
 Spark's exact ``percentile`` merges every distinct value of a group in one
 task, so a group holding a third of the table would land in one task's
-memory. This module finds exact order statistics by *radix selection*
-instead:
-
-1. every value gets three bin numbers from its binary exponent and the next
-   12, 12 and 12 bits of its mantissa, so the bins are ordered like the
-   values themselves;
-2. the weight of each (group, level-0 bin) is summed with an ordinary
-   aggregate (partial per task, so a hot group is pre-aggregated where it
-   lies); a running sum over the *bins* of a group finds the bin holding the
-   wanted cumulative weight;
-3. only rows of that bin go on to the next, finer level; after three levels
-   the remaining rows of a group differ only in their last 16 mantissa bits
-   and are aggregated by exact value for the final choice.
-
-Every shuffle carries aggregated bins, never a whole group, and the result is
-exact (it is not an approximation). The same machinery serves unweighted
-quantiles (weight 1, k-th smallest value) and weighted lower medians.
+memory. This module finds exact order statistics by selection over bins:
+
+1. every value falls into a bin by its logarithm, so bins are ordered like the
+   values. The weight of each (group, bin) is summed with an ordinary aggregate
+   (partial per task, so a hot group is pre-aggregated where it lies), and a
+   running sum over the *bins* of a group finds the one that holds the wanted
+   cumulative weight;
+2. only rows of that bin go on. They are aggregated by exact value for the final
+   choice; while a bin still holds more rows than one task should sort, it is
+   first split into finer ones.
+
+Every shuffle carries aggregated bins or the rows of one narrow bin, never a whole
+group, and the result is exact. The same machinery serves unweighted quantiles
+(weight 1, k-th smallest value) and weighted lower medians.
 
 Weights are turned into whole numbers before they are summed, so a running sum
 does not depend on the order of addition and a group whose weight splits exactly
-in half gets its lower value. The bins chosen at a level are a small table; it is
-written first, so that Spark sends it to the rows instead of moving the rows.
+in half gets its lower value. The chosen bins and the results are small tables;
+they are written first, so that Spark sends them to the rows instead of moving the
+rows, and nothing is computed twice.
 
 Rows with a null or non-finite value are ignored. Null group keys form their
 own group (keys are compared null-safely).
@@ -38,9 +36,10 @@ from pyspark.sql import functions as F
 
 from fieldbook.session import written
 
-_BITS = 12
-_SPAN = 1 << _BITS
-_EXP_OFFSET = 1100
+#: A bin with more rows than this is split before its values are sorted.
+SORTED_ROWS = 1_000_000
+#: Bins in each doubling of the value, from coarse to fine.
+_BINS = (1 << 10, 1 << 22, 1 << 34)
 #: Weights are counted in units of 2**-40.
 _UNIT = float(1 << 40)
 
@@ -49,29 +48,25 @@ def _finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
 
 
-def _radix_columns(x: Column) -> list[Column]:
-    a = F.abs(x)
-    e0 = F.floor(F.log2(a))
-    m0 = a / F.pow(F.lit(2.0), e0)
-    e = e0 + F.when(m0 >= 2.0, 1).when(m0 < 1.0, -1).otherwise(0)
-    frac = (a / F.pow(F.lit(2.0), e) - 1.0) * float(1 << (3 * _BITS))
-    b1 = F.floor(frac / float(1 << (2 * _BITS)))
-    b12 = F.floor(frac / float(1 << _BITS))
-    b2 = b12 - b1 * _SPAN
-    b3 = F.floor(frac) - b12 * _SPAN
-    sign = F.signum(x)
-    zero = a == 0
-    r0 = F.when(zero, F.lit(0)).otherwise(sign * ((e + _EXP_OFFSET) * _SPAN + b1 + 1))
-    r1 = F.when(zero, F.lit(0)).otherwise(sign * b2)
-    r2 = F.when(zero, F.lit(0)).otherwise(sign * b3)
-    return [r0.cast("long").alias("_r0"), r1.cast("long").alias("_r1"), r2.cast("long").alias("_r2")]
-
-
-def _on(keys, left: DataFrame, right: DataFrame, extra=()) -> Column:
-    conds = [left[k].eqNullSafe(right[k]) for k in keys] + [left[k] == right[k] for k in extra]
+def _bin(x: Column, level: int) -> Column:
+    """The number of the value's bin; a larger value never has a smaller number."""
+    place = F.floor((F.log2(F.abs(x)) + 1100.0) * float(_BINS[level])) + 1
+    return F.when(x == 0, F.lit(0)).when(x > 0, place).otherwise(-place).cast("long")
+
+
+def _on(keys, left: DataFrame, right: DataFrame) -> Column:
+    conds = [left[k].eqNullSafe(right[k]) for k in keys]
     return reduce(lambda a, b: a & b, conds) if conds else F.lit(True)
 
 
+def _in_chosen(base: DataFrame, chosen: DataFrame, keys, level: int) -> DataFrame:
+    """The rows that fall into a chosen bin of their group, with its target, threshold and total."""
+    bins = chosen.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], "_tid", "_bin", "_thr", "_tw")
+    same = [base[k].eqNullSafe(bins[f"_key{i}"]) for i, k in enumerate(keys)]
+    return base.join(bins, reduce(lambda a, b: a & b, same, _bin(F.col("_x"), level) == F.col("_bin"))).select(
+        *keys, "_x", "_w", "_tid", "_thr", "_tw")
+
+
 def _first_reaching(df: DataFrame, part, order: str, weight: str, threshold: str) -> DataFrame:
     """Rows of df (one per bin) where the running weight first reaches the threshold."""
     win = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
@@ -96,41 +91,28 @@ def select_ranked(df: DataFrame, keys, value: str, targets: dict, weight: str |
         df.select(*[F.col(k) for k in keys], F.col(value).cast("double").alias("_x"), w.alias("_w"))
         .where(_finite(F.col("_x")) & F.col("_w").isNotNull())
     )
-    base = base.select("*", *_radix_columns(F.col("_x")))
 
-    bins0 = base.groupBy(*keys, "_r0").agg(F.sum("_w").alias("_bw"))
-    bins0 = bins0.withColumn("_tw", F.sum("_bw").over(Window.partitionBy(*keys)))
-    bins0 = bins0.withColumn("_t", F.explode(F.array(*[
+    bins = base.groupBy(*keys, _bin(F.col("_x"), 0).alias("_bin")).agg(F.sum("_w").alias("_bw"), F.count("_x").alias("_n"))
+    bins = bins.withColumn("_tw", F.sum("_bw").over(Window.partitionBy(*keys)))
+    bins = bins.withColumn("_t", F.explode(F.array(*[
         F.struct(F.lit(i).alias("tid"), fn(F.col("_tw")).cast(whole).alias("t"))
         for i, fn in enumerate(targets.values())
-    ]))).select(*keys, "_r0", "_bw", "_tw", F.col("_t.tid").alias("_tid"), F.col("_t.t").alias("_thr"))
-    chosen = _first_reaching(bins0, keys + ["_tid"], "_r0", "_bw", "_thr") \
-        .select(*keys, "_tid", "_r0", "_thr", "_tw")
-    chosen = written(chosen, "chosen-bins")
-
-    carried = ["_r0"]
-    for level in ("_r1", "_r2"):
-        rows = base.alias("b").join(chosen.alias("c"), _on(keys, base, chosen, carried))
-        rows = rows.select(*[F.col(f"b.{k}").alias(k) for k in keys], F.col("c._tid").alias("_tid"),
-                           *[F.col(f"b.{c}").alias(c) for c in carried], F.col(f"b.{level}").alias(level),
-                           F.col("b._w").alias("_w"), F.col("c._thr").alias("_thr"), F.col("c._tw").alias("_tw"))
-        bins = rows.groupBy(*keys, "_tid", *carried, level).agg(
-            F.sum("_w").alias("_bw"), F.first("_thr").alias("_thr"), F.first("_tw").alias("_tw"))
-        chosen = _first_reaching(bins, keys + ["_tid"], level, "_bw", "_thr").drop("_bw")
-        chosen = written(chosen, "chosen-bins")
-        carried = carried + [level]
-
-    rows = base.alias("b").join(chosen.alias("c"), _on(keys, base, chosen, carried))
-    rows = rows.select(*[F.col(f"b.{k}").alias(k) for k in keys], F.col("c._tid").alias("_tid"),
-                       F.col("b._x").alias("_x"), F.col("b._w").alias("_w"), F.col("c._thr").alias("_thr"),
-                       F.col("c._tw").alias("_tw"))
-    values = rows.groupBy(*keys, "_tid", "_x").agg(
+    ]))).select(*keys, "_bin", "_bw", "_n", "_tw", F.col("_t.tid").alias("_tid"), F.col("_t.t").alias("_thr"))
+    chosen = written(_first_reaching(bins, keys + ["_tid"], "_bin", "_bw", "_thr"), "chosen-bins")
+    level = 0
+    while level + 1 < len(_BINS) and (chosen.agg(F.max("_n")).first()[0] or 0) > SORTED_ROWS:
+        rows = _in_chosen(base, chosen, keys, level)
+        level += 1
+        bins = rows.groupBy(*keys, "_tid", _bin(F.col("_x"), level).alias("_bin")).agg(
+            F.sum("_w").alias("_bw"), F.count("_x").alias("_n"), F.first("_thr").alias("_thr"), F.first("_tw").alias("_tw"))
+        chosen = written(_first_reaching(bins, keys + ["_tid"], "_bin", "_bw", "_thr"), "chosen-bins")
+
+    values = _in_chosen(base, chosen, keys, level).groupBy(*keys, "_tid", "_x").agg(
         F.sum("_w").alias("_bw"), F.first("_thr").alias("_thr"), F.first("_tw").alias("_tw"))
     picked = _first_reaching(values, keys + ["_tid"], "_x", "_bw", "_thr")
-
-    return picked.groupBy(*keys).agg(F.first("_tw").alias("_total"), *[
+    return written(picked.groupBy(*keys).agg(F.first("_tw").alias("_total"), *[
         F.max(F.when(F.col("_tid") == i, F.col("_x"))).alias(name) for i, name in enumerate(names)
-    ])
+    ]), "order-statistics")
 
 
 def group_quantiles(df: DataFrame, keys, value: str, probs: dict) -> DataFrame:

@@ -97,21 +97,45 @@ def header_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_crop_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return panel.clean_returns(spark, data_dir)
+    """The whole ingestion job: writes the clean panel and its audit tables, and returns the panel.
+
+    The audit tables are the quarantined lines with their reasons, the counts by drop
+    reason, the one-row quality report and the provenance record.
+    """
+    clean = panel.clean_returns(spark, data_dir)
+    for write in (quarantined_returns, drop_reason_counts, ingest_quality_report, returns_provenance):
+        write(spark, data_dir)
+    return clean
+
+
+def quarantined_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panel.stored(spark, data_dir, "quarantined-returns",
+                        lambda: ingest.quarantine(panel.annotated_returns(spark, data_dir)))
 
 
 def ingest_district_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleans the second source, writes its audit and unmapped headers, and adds it to the panel of both sources."""
+    audits = {
+        "district-quality-report": lambda: ingest.quality_report(panel.annotated_district(spark, data_dir)),
+        "district-quarantined": lambda: ingest.quarantine(panel.annotated_district(spark, data_dir)),
+        "district-unmapped-headers": lambda: header_resolution(spark, data_dir).where(
+            "table_name = 'district_returns' and canonical is null").select("header", "header_key"),
+    }
+    for name, build in audits.items():
+        panel.stored(spark, data_dir, name, build, (panel.DISTRICT,))
+    union_panel_sources(spark, data_dir)
     return panel.clean_district(spark, data_dir)
 
 
 def union_panel_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    both = panel.clean_returns(spark, data_dir).unionByName(panel.clean_district(spark, data_dir))
-    return both.select("source_file", "line_no", "state", "crop", "year", "quantity",
-                       "production_quintals", "cost")
+    both = lambda: panel.clean_returns(spark, data_dir).unionByName(panel.clean_district(spark, data_dir))
+    return panel.stored(spark, data_dir, "panel-of-both-sources", both, (panel.RETURNS, panel.DISTRICT)).select(
+        "source_file", "line_no", "state", "crop", "year", "quantity", "production_quintals", "cost")
 
 
 def drop_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.drop_reason_counts(panel.annotated_returns(spark, data_dir))
+    return panel.stored(spark, data_dir, "drop-reasons",
+                        lambda: ingest.drop_reason_counts(panel.annotated_returns(spark, data_dir)))
 
 
 def coercion_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +143,8 @@ def coercion_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.quality_report(panel.annotated_returns(spark, data_dir))
+    return panel.stored(spark, data_dir, "quality-report",
+                        lambda: ingest.quality_report(panel.annotated_returns(spark, data_dir)))
 
 
 def unit_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +155,12 @@ def panel_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_fingerprint(tables.crop_returns(spark, data_dir))
 
 
-def returns_provenance(spark: SparkSession, data_dir: str, source: str = "crop_returns") -> DataFrame:
+def returns_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row that ties the clean panel to its input; ``loaded_at`` is when the panel's record was written."""
+    return panel.stored(spark, data_dir, "provenance", lambda: _provenance(spark, data_dir))
+
+
+def _provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = tables.crop_returns(spark, data_dir)
     counts = raw.agg(
         F.count(F.lit(1)).cast("bigint").alias("rows_raw"),
@@ -141,18 +171,16 @@ def returns_provenance(spark: SparkSession, data_dir: str, source: str = "crop_r
     clean = panel.clean_returns(spark, data_dir).agg(F.count(F.lit(1)).cast("bigint").alias("rows_clean"))
     digest = table_fingerprint(raw).select("fingerprint")
     return counts.crossJoin(clean).crossJoin(digest).select(
-        F.lit(source).alias("source"), "rows_raw", "rows_clean", "n_files", "first_received",
+        F.lit("crop_returns").alias("source"), "rows_raw", "rows_clean", "n_files", "first_received",
         "last_received", "fingerprint", F.current_timestamp().alias("loaded_at"),
     )
 
 
 def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    annotated = panel.annotated_returns(spark, data_dir)
-    report = ingest.quality_report(annotated)
-    reasons = ingest.drop_reason_counts(annotated).filter(F.col("reason") != "total").agg(
+    reasons = drop_reason_counts(spark, data_dir).filter(F.col("reason") != "total").agg(
         F.map_from_entries(F.collect_list(F.struct("reason", "n_rows"))).alias("dropped_reasons"))
-    prov = returns_provenance(spark, data_dir)
-    return report.crossJoin(reasons).crossJoin(prov.select("source", "fingerprint")).select(
+    record = returns_provenance(spark, data_dir).select("source", "fingerprint")
+    return ingest_quality_report(spark, data_dir).crossJoin(reasons).crossJoin(record).select(
         "rows_in", "rows_out", F.col("rows_dropped"),
         F.coalesce("dropped_reasons", F.create_map().cast("map<string,bigint>")).alias("dropped_reasons"),
         F.col("unit_counts").alias("normalised_units"), "source", "fingerprint",

@@ -1,17 +1,20 @@
-"""Builders of the shared panel frames every query starts from.
+"""The stored panel tables that every query starts from.
 
-* ``returns_lines``: distinct (source_file, line_no) lines of crop_returns as canonical raw text.
-* ``annotated_returns``: those lines parsed, with one flag per drop reason.
+* ``annotated_returns``: distinct return lines, parsed, with one flag per drop reason.
 * ``clean_returns``: the clean panel (lines passing every check).
 * ``prepared_panel``: clean panel + model features + within-crop outlier flag.
 * ``usable_panel``: prepared panel without outliers (input of roll-ups and ranking).
+* ``annotated_district``, ``clean_district``: the same for the second source.
 
-All are lazy plans over the Parquet scan; column pruning and filter pushdown
-reach the scan through them.
+Each is written as Parquet once for each state of the delivered files (see
+:func:`fieldbook.session.derived_table`), so later jobs read only the columns they
+need and new files lead to new tables.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldbook.operators import ingest, quality
@@ -19,52 +22,42 @@ from fieldbook.session import derived_table
 from fieldbook.sources import tables
 
 #: To be raised when a rule of cleaning or flagging changes, so that stored panels are built anew.
-RULES_VERSION = 1
-
-
-def returns_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered lines projected to canonical raw text (repeats still present)."""
-    return ingest.to_canonical(tables.crop_returns(spark, data_dir).drop("received_at"))
+RULES_VERSION = 2
+RETURNS, DISTRICT = "crop_returns", "district_returns"
 
 
-def returns_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.distinct_lines(returns_raw(spark, data_dir))
+def stored(spark: SparkSession, data_dir: str, name: str, build: Callable[[], DataFrame], sources=(RETURNS,)) -> DataFrame:
+    """The table ``name``, derived from the delivered tables ``sources`` and written once for each state of them."""
+    return derived_table(spark, f"{name}-{RULES_VERSION}", tuple(tables.table_path(data_dir, s) for s in sources), build)
 
 
 def annotated_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = returns_raw(spark, data_dir)
-    return ingest.annotate(ingest.distinct_lines(raw), vocabulary=raw)
+    def build():
+        raw = ingest.to_canonical(tables.crop_returns(spark, data_dir).drop("received_at"))
+        return ingest.annotate(ingest.distinct_lines(raw), vocabulary=raw)
+    return stored(spark, data_dir, "parsed-returns", build)
 
 
 def clean_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.clean_panel(annotated_returns(spark, data_dir))
+    return stored(spark, data_dir, "clean-panel", lambda: ingest.clean_panel(annotated_returns(spark, data_dir)))
 
 
-def district_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = tables.district_returns(spark, data_dir)
-    return ingest.to_canonical(
-        raw, key_columns=(), key_aliases={"sheet": "source_file", "row_no": "line_no"}
-    )
+def annotated_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    def build():
+        raw = tables.district_returns(spark, data_dir)
+        return ingest.annotate(ingest.to_canonical(
+            raw, key_columns=(), key_aliases={"sheet": "source_file", "row_no": "line_no"}))
+    return stored(spark, data_dir, "parsed-district-returns", build, (DISTRICT,))
 
 
 def clean_district(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.clean_panel(ingest.annotate(district_lines(spark, data_dir)))
+    return stored(spark, data_dir, "clean-district-panel",
+                  lambda: ingest.clean_panel(annotated_district(spark, data_dir)), (DISTRICT,))
 
 
 def prepared_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean panel with features and outlier flags: the table that roll-ups and rankings read.
-
-    It is written once for each state of the delivered files; see
-    :func:`fieldbook.session.derived_table`.
-    """
-    return derived_table(spark, f"prepared-panel-{RULES_VERSION}", tables.table_path(data_dir, "crop_returns"),
-                         lambda: quality.prepare(stored_clean_returns(spark, data_dir)))
-
-
-def stored_clean_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean panel, written once for each state of the delivered files."""
-    return derived_table(spark, f"clean-panel-{RULES_VERSION}", tables.table_path(data_dir, "crop_returns"),
-                         lambda: clean_returns(spark, data_dir))
+    """Clean panel with features and outlier flags: the table that roll-ups and rankings read."""
+    return stored(spark, data_dir, "prepared-panel", lambda: quality.prepare(clean_returns(spark, data_dir)))
 
 
 def usable_panel(spark: SparkSession, data_dir: str) -> DataFrame:

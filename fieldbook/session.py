@@ -48,24 +48,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
-def files_stamp(spark: SparkSession, path: str) -> str:
-    """A digest of the names, sizes and times of a table's files; it changes when files are added or replaced."""
-    system, target = _file_system(spark, path)
-    found, files = [], system.listFiles(target, True)
-    while files.hasNext():
-        file = files.next()
-        found.append(f"{file.getPath()}:{file.getLen()}:{file.getModificationTime()}")
+def files_stamp(spark: SparkSession, *paths: str) -> str:
+    """A digest of the names, sizes and times of the tables' files; it changes when files are added or replaced."""
+    found = []
+    for path in paths:
+        system, target = _file_system(spark, path)
+        files = system.listFiles(target, True)
+        while files.hasNext():
+            file = files.next()
+            found.append(f"{file.getPath()}:{file.getLen()}:{file.getModificationTime()}")
     return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:32]
 
 
-def derived_table(spark: SparkSession, name: str, source: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """The table ``name`` derived from the files at ``source``: read if it is there, else built and written.
+def derived_table(spark: SparkSession, name: str, sources: tuple[str, ...], build: Callable[[], DataFrame]) -> DataFrame:
+    """The table ``name`` derived from the files at ``sources``: read if it is there, else built and written.
 
-    It lies under the checkpoint root by the stamp of its source, so later jobs and
+    It lies under the checkpoint root by the stamp of its sources, so later jobs and
     sessions share it, and new or changed files lead to a new one. It appears under
     its name only when it is complete.
     """
-    path = f"{checkpoint_root(spark)}/fieldbook/{name}/{files_stamp(spark, source)}"
+    path = f"{checkpoint_root(spark)}/fieldbook/{name}/{files_stamp(spark, *sources)}"
     if not path_exists(spark, path):
         fresh = scratch_path(spark, f"{name}-unfinished")
         build().write.parquet(fresh)

@@ -33,6 +33,13 @@ def test_quantiles_match_numpy(spark):
             assert np.isclose(got[key][name], expected, rtol=1e-12, atol=0), (g, name)
 
 
+def test_crowded_bins_are_split(spark, monkeypatch):
+    rows, df = _frame(spark)
+    whole = sorted(Q.group_quantiles(df, ["g"], "x", {"q": 0.37}).collect(), key=str)
+    monkeypatch.setattr(Q, "SORTED_ROWS", 0)
+    assert sorted(Q.group_quantiles(df, ["g"], "x", {"q": 0.37}).collect(), key=str) == whole
+
+
 def test_weighted_lower_median(spark):
     rows, df = _frame(spark)
     got = {r["g"]: r["m"] for r in Q.weighted_lower_median(df, ["g"], "x", "w", "m").collect()}
