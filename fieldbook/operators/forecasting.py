@@ -102,6 +102,34 @@ def fit_model(fit: DataFrame, target: str, trees: int = 40, depth: int = 5, seed
     return Pipeline(stages=stages).fit(_numeric(fit).withColumn("label", F.log1p(F.col(TARGETS[target]))))
 
 
+def features(rows: DataFrame, model: PipelineModel) -> DataFrame:
+    """Encoded rows with the vector ``features`` that the trees of ``model`` read."""
+    return PipelineModel(model.stages[:-1]).transform(_numeric(rows))
+
+
+def position_names(vectors: DataFrame) -> list[tuple[str, str]]:
+    """For each position of ``features``, the panel column it comes from and its own name."""
+    found = vectors.schema["features"].metadata["ml_attr"]["attrs"]
+    names = [a["name"] for a in sorted((a for kind in found.values() for a in kind), key=lambda a: a["idx"])]
+    out = []
+    for name in names:
+        if name.startswith("scaled_"):
+            column = NUMBERS[int(name.removeprefix("scaled_"))]
+            out.append((column, column))
+        elif name.startswith("encoded_"):
+            out.append((name.removeprefix("encoded_"), name))
+        else:
+            column = next(c for c in LEVELS if name.startswith(f"{c}_v_"))
+            out.append((column, f"{column}={name.removeprefix(f'{column}_v_')}"))
+    return out
+
+
+def needed_columns(model: PipelineModel) -> set[str]:
+    """The panel columns that a saved model reads."""
+    inputs = {c for stage in model.stages if stage.hasParam("inputCols") and stage.isSet("inputCols") for c in stage.getInputCols()}
+    return {c.removeprefix("encoded_") for c in inputs if c.startswith("encoded_")} | (inputs & {*LEVELS, *NUMBERS})
+
+
 def predict(rows: DataFrame, model: PipelineModel, spreads: DataFrame) -> DataFrame:
     """Adds ``predicted``, ``q10`` and ``q90`` on the target's own scale.
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldbook.operators import evaluation
+from fieldbook.session import publish, table_home, written
 from fieldbook.sources import tables
 
 
@@ -25,7 +27,9 @@ def actual_vs_predicted_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def residual_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.residual_frame(_preds(spark, data_dir))
+    """Residuals of all predictions, stored by target."""
+    residuals = evaluation.residual_frame(_preds(spark, data_dir))
+    return publish(residuals, table_home(spark, "residuals", data_dir), partition_by=("target",)).select(residuals.columns)
 
 
 def residual_histogram(spark: SparkSession, data_dir: str, bins: int = 60) -> DataFrame:
@@ -58,7 +62,11 @@ def model_comparison_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def headline_metrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.headline_metrics(_preds(spark, data_dir), _intervals(spark, data_dir))
+    """The headline figures of each target, also stored as JSON with one object per target."""
+    table = written(evaluation.headline_metrics(_preds(spark, data_dir), _intervals(spark, data_dir)), "headline-metrics")
+    record = table.select("target", F.struct(*[c for c in table.columns if c != "target"]).alias("metrics"))
+    publish(record.coalesce(1), table_home(spark, "headline-metrics", data_dir), "json")
+    return table
 
 
 def baseline_table(spark: SparkSession, data_dir: str) -> DataFrame:

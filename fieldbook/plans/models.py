@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,19 +80,85 @@ def train_forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
                                      F.count_if(F.col("split") == "test").alias("n_test")), "target")
     wide = written(wide.withColumn("n_fit", F.lit(fit.count())), "model-metrics")
     names = [c for c in wide.columns if c != "target"]
-    wide.select("target", F.struct(*names).alias("metrics")).coalesce(1).write.mode("overwrite").json(f"{home}/metrics")
+    trained_on = F.lit(panel.clean_returns(spark, data_dir).count()).alias("clean_rows")
+    wide.select("target", F.struct(*names, trained_on).alias("metrics")).coalesce(1).write.mode("overwrite").json(f"{home}/metrics")
     return wide.select("target", F.explode(F.array(*[
         F.struct(F.lit(n).alias("metric"), F.col(n).cast("double").alias("value")) for n in names])).alias("m")).select("target", "m.*")
 
 
+def _trained(spark: SparkSession, data_dir: str) -> str:
+    """The folder of the saved models, which are trained first if there are none."""
+    home = _home(spark, data_dir)
+    if not path_exists(spark, f"{home}/metrics/_SUCCESS"):
+        train_forecast_models(spark, data_dir)
+    return home
+
+
+def _saved_means(spark: SparkSession, home: str, target: str) -> tuple[dict[str, DataFrame], float]:
+    means = {c: published(spark, f"{home}/{target}/means-{c}") for c in forecasting.ENCODED}
+    return means, published(spark, f"{home}/{target}/overall").first()["mean"]
+
+
+def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the saved models read of every usable panel row, position by position.
+
+    Target means of the rows that the models learned from come from other folds.
+    """
+    home, rows, parts = _trained(spark, data_dir), _with_roles(spark, data_dir), []
+    fit = rows.where("role = 'fit'")
+    for target, value in forecasting.TARGETS.items():
+        means, mean = _saved_means(spark, home, target)
+        crossfit = {c: forecasting.target_means(fit, c, value, True) for c in means}
+        encoded = forecasting.encode(fit, crossfit, mean).unionByName(forecasting.encode(rows.where("role != 'fit'"), means, mean))
+        vectors = forecasting.features(encoded, PipelineModel.load(f"{home}/{target}/model"))
+        names = F.array(*[F.lit(name) for _, name in forecasting.position_names(vectors)])
+        parts.append(vectors.select("source_file", "line_no", F.lit(target).alias("target"), F.log1p(value).alias("label"),
+                                    vector_to_array("features").alias("features"), names.alias("feature_names")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def feature_importance_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each panel column counts in the saved models, its levels added up."""
+    home, rows = _trained(spark, data_dir), []
+    sample = panel.usable_panel(spark, data_dir).limit(0)
+    for target in forecasting.TARGETS:
+        model = PipelineModel.load(f"{home}/{target}/model")
+        encoded = sample.withColumns({f"encoded_{c}": F.lit(0.0) for c in forecasting.ENCODED})
+        columns = [column for column, _ in forecasting.position_names(forecasting.features(encoded, model))]
+        totals = dict.fromkeys(forecasting.FEATURES, 0.0)
+        for column, weight in zip(columns, model.stages[-1].featureImportances.toArray()):
+            totals[column] += float(weight)
+        ranked = sorted(totals.items(), key=lambda item: (-item[1], item[0]))
+        rows += [(target, column, weight, rank) for rank, (column, weight) in enumerate(ranked, 1)]
+    return spark.createDataFrame(rows, "target string, feature string, importance double, rank int")
+
+
+def served_model_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the saved models still fit the panel as it is now, and their intervals are credible."""
+    home = _trained(spark, data_dir)
+    record = {r.target: r.metrics.asDict() for r in spark.read.json(f"{home}/metrics").collect()}
+    value = lambda target, name: None if record.get(target, {}).get(name) is None else float(record[target][name])
+    trained, now = value("yield", "clean_rows"), float(panel.clean_returns(spark, data_dir).count())
+    rows = [("clean_rows", trained, now, None if trained is None else trained == now)]
+    columns = set(panel.prepared_panel(spark, data_dir).columns)
+    for target in forecasting.TARGETS:
+        needed = forecasting.needed_columns(PipelineModel.load(f"{home}/{target}/model"))
+        coverage = value(target, "coverage")
+        rows += [(f"features_{target}", float(len(needed)), float(len(needed & columns)), needed <= columns),
+                 (f"coverage_{target}", coverage, None, None if coverage is None else 60 < coverage < 100)]
+    return spark.createDataFrame(rows, "check_name string, recorded double, current double, passed boolean")
+
+
 def _forecast(spark: SparkSession, data_dir: str, scenarios: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Point and calibrated bounds of both targets for scenarios with unique ``keys``.
 
-    Uses the saved models, which are trained first if there are none.
+    Uses the saved models, which are trained first if there are none, and stops when
+    they no longer fit the panel.
     """
-    home = _home(spark, data_dir)
-    if not path_exists(spark, f"{home}/metrics/_SUCCESS"):
-        train_forecast_models(spark, data_dir)
+    home = _trained(spark, data_dir)
+    failed = [r.check_name for r in served_model_check(spark, data_dir).where("not passed").collect()]
+    if failed:
+        raise RuntimeError(f"the saved models failed these checks, train them anew: {', '.join(failed)}")
     rows = quality.engineer_features(scenarios)
     missing = sorted(set(forecasting.FEATURES) - set(rows.columns))
     if missing:
@@ -100,9 +167,7 @@ def _forecast(spark: SparkSession, data_dir: str, scenarios: DataFrame, keys: tu
     factors = {r.target: r.factor for r in published(spark, f"{home}/factors").collect()}
     out = rows
     for target in forecasting.TARGETS:
-        means = {c: published(spark, f"{home}/{target}/means-{c}") for c in forecasting.ENCODED}
-        mean = published(spark, f"{home}/{target}/overall").first()["mean"]
-        scored = forecasting.predict(forecasting.encode(rows, means, mean), PipelineModel.load(f"{home}/{target}/model"),
+        scored = forecasting.predict(forecasting.encode(rows, *_saved_means(spark, home, target)), PipelineModel.load(f"{home}/{target}/model"),
                                      published(spark, f"{home}/{target}/spreads"))
         low, high = evaluation.interval_bounds(F.col("predicted"), F.col("q10"), F.col("q90"), F.lit(factors[target]))
         out = out.join(scored.select(*keys, F.col("predicted").alias(f"{target}_point"), low.alias(f"{target}_lower"),

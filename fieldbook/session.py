@@ -90,15 +90,15 @@ def published(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(f"{path}/{found[-1]}") if found else None
 
 
-def publish(df: DataFrame, path: str) -> DataFrame:
+def publish(df: DataFrame, path: str, kind: str = "parquet", partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Replaces a table as a whole: readers see the old version until the new one is complete."""
     spark = df.sparkSession
     fresh = f"{path}/unfinished-{uuid.uuid4().hex}"
-    df.write.parquet(fresh)
+    df.write.partitionBy(*partition_by).format(kind).save(fresh)
     system, target = _file_system(spark, f"{path}/{(_versions(spark, path) or [0])[-1] + 1}")
     if not system.rename(spark._jvm.org.apache.hadoop.fs.Path(fresh), target):
         raise RuntimeError(f"could not publish {path}")
-    return spark.read.parquet(target.toString())
+    return spark.read.format(kind).load(target.toString())
 
 
 def table_home(spark: SparkSession, name: str, source: str) -> str:

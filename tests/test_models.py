@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldbook.operators import evaluation, forecasting
-from fieldbook.plans import models
+from fieldbook.plans import models, panel
 from fieldbook.session import table_home
 
 
@@ -41,3 +41,13 @@ def test_training_and_forecasts(spark, sf_small):
     assert sorted(models.batch_forecast(spark, sf_small).collect()) == sorted(forecasts.collect())
     areas = models.area_sensitivity(spark, sf_small)
     assert areas.count() == 4 * requests and areas.where("yield_point is null or cost_per_hectare is null").count() == 0
+
+    checks = models.served_model_check(spark, sf_small).collect()
+    assert len(checks) == 5 and all(r.passed for r in checks)
+    weights = {}
+    for r in models.feature_importance_blocks(spark, sf_small).collect():
+        weights.setdefault(r.target, {})[r.feature] = r.importance
+    assert all(set(w) == set(forecasting.FEATURES) and sum(w.values()) == pytest.approx(1) for w in weights.values())
+    vectors = models.feature_matrix(spark, sf_small)
+    assert vectors.where("size(features) != size(feature_names) or label is null").count() == 0
+    assert vectors.count() == 2 * panel.usable_panel(spark, sf_small).count()
