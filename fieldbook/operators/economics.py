@@ -138,9 +138,13 @@ def current_assessment_input(requests: DataFrame, outputs: DataFrame) -> DataFra
     req = distinct_requests(requests.select(
         "request_id", "crop", "year", "price_override", "cost_override", "price_shift_pct"))
     latest = latest_forecasts(outputs)
-    joined = latest.join(req, "request_id", "inner")
+    return with_indicative_price(latest.join(req, "request_id", "inner"))
+
+
+def with_indicative_price(forecasts: DataFrame) -> DataFrame:
+    """Adds the price that :func:`assessment_price` starts from, by the request's crop and year."""
     crop = T.canonical_crop(F.col("crop"))
-    return joined.withColumn("_indicative", vintage_price(catalogue_price(crop), F.col("year")))
+    return forecasts.withColumn("_indicative", vintage_price(catalogue_price(crop), F.col("year")))
 
 
 def assessment_price(shift: Column | None = None, honour_override: bool = True) -> Column:

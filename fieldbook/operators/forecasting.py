@@ -7,6 +7,10 @@ adding them moves no panel rows. The rest is a Spark ML pipeline.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from multiprocessing.pool import ThreadPool
+from typing import NamedTuple
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -145,7 +149,46 @@ def predict(rows: DataFrame, model: PipelineModel, spreads: DataFrame) -> DataFr
                          back(p + F.greatest(F.coalesce("high", "_h"), F.lit(0.0))).alias("q90"))
 
 
-def error_spreads(fit: DataFrame, target: str, model: PipelineModel) -> DataFrame:
-    errors = model.transform(_numeric(fit)).select("crop", (F.log1p(F.col(TARGETS[target])) - F.col("prediction")).alias("e"))
+class Learned(NamedTuple):
+    """A fitted pipeline with the target means that new rows are encoded by."""
+
+    model: PipelineModel
+    means: dict[str, DataFrame]
+    mean: float
+
+
+def side_by_side(function: Callable, items: Iterable, jobs: int = 6) -> list:
+    """Runs independent trainings at once: the many short jobs of one leave most of a cluster idle."""
+    with ThreadPool(jobs) as pool:
+        return pool.map(function, items, chunksize=1)
+
+
+def crossfit(fit: DataFrame, target: str, mean: float) -> DataFrame:
+    """Fit rows encoded by the target means of the other folds."""
+    return encode(fit, {c: target_means(fit, c, TARGETS[target], True) for c in ENCODED}, mean)
+
+
+def learn(fit: DataFrame, target: str) -> Learned:
+    """Target means and boosted trees from fit rows with their ``fold``."""
+    mean = fit.agg(F.avg(TARGETS[target])).first()[0]
+    model = fit_model(written(crossfit(fit, target, mean), "encoded-rows"), target)
+    return Learned(model, {c: target_means(fit, c, TARGETS[target], False) for c in ENCODED}, mean)
+
+
+def score(rows: DataFrame, learned: Learned) -> DataFrame:
+    """Adds the log-scale ``prediction`` to rows that the model hasn't learned from."""
+    return learned.model.transform(_numeric(encode(rows, learned.means, learned.mean))).select(*rows.columns, "prediction")
+
+
+def error_spreads(fit: DataFrame, target: str, unseen_folds: int = 2, least_rows: int = 50) -> DataFrame:
+    """The 10 % and 90 % quantiles of log-scale errors by crop, and over all crops where ``crop`` is null.
+
+    The errors are those of a second model on folds that it hasn't seen. Crops with
+    fewer than ``least_rows`` errors have no row of their own.
+    """
+    learned = learn(fit.where(F.col("fold") >= unseen_folds), target)
+    errors = score(fit.where(F.col("fold") < unseen_folds), learned).select(
+        "crop", (F.log1p(F.col(TARGETS[target])) - F.col("prediction")).alias("e"))
     bounds = [F.percentile_approx("e", p, 1000).alias(n) for n, p in (("low", 0.1), ("high", 0.9))]
-    return errors.groupBy("crop").agg(*bounds).unionByName(errors.agg(*bounds).withColumn("crop", F.lit(None).cast("string")))
+    own = errors.groupBy("crop").agg(F.count("e").alias("n"), *bounds).where(F.col("n") >= least_rows).drop("n")
+    return own.unionByName(errors.agg(*bounds).withColumn("crop", F.lit(None).cast("string")))

@@ -19,14 +19,14 @@ def leakage_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.leakage_report(panel.prepared_panel(spark, data_dir))
 
 
-def _with_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+def with_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = splits.calibration_split(splits.random_split(panel.usable_panel(spark, data_dir)))
     return written(splits.kfold(rows), "model-rows")
 
 
 def target_encoding_crossfit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Target means of the fit rows' text columns, each row's from the other folds."""
-    fit = _with_roles(spark, data_dir).where("role = 'fit'")
+    fit = with_roles(spark, data_dir).where("role = 'fit'")
     parts = []
     for target, value in forecasting.TARGETS.items():
         means = {c: forecasting.target_means(fit, c, value, True) for c in forecasting.ENCODED}
@@ -40,6 +40,23 @@ def _home(spark: SparkSession, data_dir: str) -> str:
     return table_home(spark, "forecast-models", data_dir)
 
 
+def held_out(held: DataFrame, target: str, learned: forecasting.Learned, spreads: DataFrame) -> DataFrame:
+    """Predictions of calibration and test rows, in the form that the evaluation reads."""
+    scored = forecasting.predict(forecasting.encode(held, learned.means, learned.mean), learned.model, spreads)
+    return scored.select(
+        "source_file", "line_no", F.xxhash64("source_file", "line_no").alias("record_id"), F.lit(target).alias("target"),
+        F.lit("primary").alias("model"), F.when(F.col("role") == "test", "test").otherwise("calibration").alias("split"), "state", "crop",
+        F.col(forecasting.TARGETS[target]).alias("actual"), "predicted", "q10", "q90", F.lit(None).cast("double").alias("bootstrap_std"))
+
+
+def learn_with_spreads(fits: list[DataFrame]) -> list[dict[str, tuple[forecasting.Learned, DataFrame]]]:
+    """For each set of fit rows, both targets' models and the spreads of their errors; all are trained side by side."""
+    learners = (forecasting.learn, forecasting.error_spreads)
+    work = [(learner, fit, target) for fit in fits for target in forecasting.TARGETS for learner in learners]
+    done = iter(forecasting.side_by_side(lambda w: w[0](*w[1:]), work))
+    return [{target: (next(done), next(done)) for target in forecasting.TARGETS} for _ in fits]
+
+
 def train_forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trains, saves and evaluates both models; returns their test metrics.
 
@@ -47,23 +64,16 @@ def train_forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
     factors that calibrate the intervals, and the metrics as JSON.
     """
     forecasting.check_leakage()
-    home, rows = _home(spark, data_dir), _with_roles(spark, data_dir)
+    home, rows = _home(spark, data_dir), with_roles(spark, data_dir)
     fit, held = rows.where("role = 'fit'"), rows.where("role != 'fit'")
+    learned = learn_with_spreads([fit])[0]
     predictions = []
-    for target, value in forecasting.TARGETS.items():
-        crossfit = {c: forecasting.target_means(fit, c, value, True) for c in forecasting.ENCODED}
-        mean = fit.agg(F.avg(value)).first()[0]
-        encoded = written(forecasting.encode(fit, crossfit, mean), "encoded-rows")
-        model = forecasting.fit_model(encoded, target)
+    for target, ((model, means, mean), spreads) in learned.items():
         model.write().overwrite().save(f"{home}/{target}/model")
-        spreads = publish(forecasting.error_spreads(encoded, target, model), f"{home}/{target}/spreads")
-        means = {c: publish(forecasting.target_means(fit, c, value, False), f"{home}/{target}/means-{c}") for c in forecasting.ENCODED}
+        spreads = publish(spreads, f"{home}/{target}/spreads")
+        means = {c: publish(table, f"{home}/{target}/means-{c}") for c, table in means.items()}
         publish(spark.createDataFrame([(mean,)], "mean double"), f"{home}/{target}/overall")
-        scored = forecasting.predict(forecasting.encode(held, means, mean), model, spreads)
-        predictions.append(scored.select(
-            F.xxhash64("source_file", "line_no").alias("record_id"), F.lit(target).alias("target"), F.lit("primary").alias("model"),
-            F.when(F.col("role") == "test", "test").otherwise("calibration").alias("split"), "state", "crop",
-            F.col(value).alias("actual"), "predicted", "q10", "q90", F.lit(None).cast("double").alias("bootstrap_std")))
+        predictions.append(held_out(held, target, forecasting.Learned(model, means, mean), spreads))
     cached = written(reduce(DataFrame.unionByName, predictions).withColumn(
         "prediction_id", F.xxhash64("record_id", "target")), "held-out-predictions")
     factors = publish(evaluation.calibrate_interval_factor(spark, cached), f"{home}/factors")
@@ -86,7 +96,7 @@ def train_forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(F.lit(n).alias("metric"), F.col(n).cast("double").alias("value")) for n in names])).alias("m")).select("target", "m.*")
 
 
-def _trained(spark: SparkSession, data_dir: str) -> str:
+def trained_home(spark: SparkSession, data_dir: str) -> str:
     """The folder of the saved models, which are trained first if there are none."""
     home = _home(spark, data_dir)
     if not path_exists(spark, f"{home}/metrics/_SUCCESS"):
@@ -99,27 +109,46 @@ def _saved_means(spark: SparkSession, home: str, target: str) -> tuple[dict[str,
     return means, published(spark, f"{home}/{target}/overall").first()["mean"]
 
 
-def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the saved models read of every usable panel row, position by position.
+def saved_model(spark: SparkSession, home: str, target: str) -> forecasting.Learned:
+    return forecasting.Learned(PipelineModel.load(f"{home}/{target}/model"), *_saved_means(spark, home, target))
+
+
+def model_rows(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    """Usable panel rows with their ``role``, ``actual``, ``label`` and the vector ``features`` of the saved model.
 
     Target means of the rows that the models learned from come from other folds.
     """
-    home, rows, parts = _trained(spark, data_dir), _with_roles(spark, data_dir), []
-    fit = rows.where("role = 'fit'")
-    for target, value in forecasting.TARGETS.items():
-        means, mean = _saved_means(spark, home, target)
-        crossfit = {c: forecasting.target_means(fit, c, value, True) for c in means}
-        encoded = forecasting.encode(fit, crossfit, mean).unionByName(forecasting.encode(rows.where("role != 'fit'"), means, mean))
-        vectors = forecasting.features(encoded, PipelineModel.load(f"{home}/{target}/model"))
+    home, rows, value = trained_home(spark, data_dir), with_roles(spark, data_dir), forecasting.TARGETS[target]
+    means, mean = _saved_means(spark, home, target)
+    encoded = forecasting.crossfit(rows.where("role = 'fit'"), target, mean).unionByName(
+        forecasting.encode(rows.where("role != 'fit'"), means, mean))
+    return forecasting.features(encoded, PipelineModel.load(f"{home}/{target}/model")).select(
+        "source_file", "line_no", "role", F.col(value).alias("actual"), F.log1p(value).alias("label"), "features")
+
+
+def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the saved models read of every usable panel row, position by position."""
+    parts = []
+    for target in forecasting.TARGETS:
+        vectors = model_rows(spark, data_dir, target)
         names = F.array(*[F.lit(name) for _, name in forecasting.position_names(vectors)])
-        parts.append(vectors.select("source_file", "line_no", F.lit(target).alias("target"), F.log1p(value).alias("label"),
+        parts.append(vectors.select("source_file", "line_no", F.lit(target).alias("target"), "label",
                                     vector_to_array("features").alias("features"), names.alias("feature_names")))
     return reduce(DataFrame.unionByName, parts)
 
 
+def quantile_interval_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw 10 % and 90 % quantiles of each target for the rows that the saved models haven't learned from."""
+    home, held, parts = trained_home(spark, data_dir), with_roles(spark, data_dir).where("role != 'fit'"), []
+    for target in forecasting.TARGETS:
+        learned = saved_model(spark, home, target)
+        parts.append(held_out(held, target, learned, published(spark, f"{home}/{target}/spreads")))
+    return reduce(DataFrame.unionByName, parts).select("source_file", "line_no", "target", "q10", "q90")
+
+
 def feature_importance_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each panel column counts in the saved models, its levels added up."""
-    home, rows = _trained(spark, data_dir), []
+    home, rows = trained_home(spark, data_dir), []
     sample = panel.usable_panel(spark, data_dir).limit(0)
     for target in forecasting.TARGETS:
         model = PipelineModel.load(f"{home}/{target}/model")
@@ -135,7 +164,7 @@ def feature_importance_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def served_model_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the saved models still fit the panel as it is now, and their intervals are credible."""
-    home = _trained(spark, data_dir)
+    home = trained_home(spark, data_dir)
     record = {r.target: r.metrics.asDict() for r in spark.read.json(f"{home}/metrics").collect()}
     value = lambda target, name: None if record.get(target, {}).get(name) is None else float(record[target][name])
     trained, now = value("yield", "clean_rows"), float(panel.clean_returns(spark, data_dir).count())
@@ -149,13 +178,8 @@ def served_model_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "check_name string, recorded double, current double, passed boolean")
 
 
-def _forecast(spark: SparkSession, data_dir: str, scenarios: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Point and calibrated bounds of both targets for scenarios with unique ``keys``.
-
-    Uses the saved models, which are trained first if there are none, and stops when
-    they no longer fit the panel.
-    """
-    home = _trained(spark, data_dir)
+def scenario_rows(spark: SparkSession, data_dir: str, scenarios: DataFrame) -> DataFrame:
+    """Scenarios with the columns that the saved models read; stops when these no longer fit the panel."""
     failed = [r.check_name for r in served_model_check(spark, data_dir).where("not passed").collect()]
     if failed:
         raise RuntimeError(f"the saved models failed these checks, train them anew: {', '.join(failed)}")
@@ -163,7 +187,15 @@ def _forecast(spark: SparkSession, data_dir: str, scenarios: DataFrame, keys: tu
     missing = sorted(set(forecasting.FEATURES) - set(rows.columns))
     if missing:
         raise ValueError(f"scenarios lack feature columns: {', '.join(missing)}")
-    rows = written(rows, "scenarios")
+    return written(rows, "scenarios")
+
+
+def _forecast(spark: SparkSession, data_dir: str, scenarios: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Point and calibrated bounds of both targets for scenarios with unique ``keys``.
+
+    Uses the saved models, which are trained first if there are none.
+    """
+    home, rows = trained_home(spark, data_dir), scenario_rows(spark, data_dir, scenarios)
     factors = {r.target: r.factor for r in published(spark, f"{home}/factors").collect()}
     out = rows
     for target in forecasting.TARGETS:
