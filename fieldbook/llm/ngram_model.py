@@ -70,7 +70,7 @@ class Model:
     contexts: tuple[Table, ...]
 
 
-def train(docs: DataFrame, order: int = 2, text_column: str = "text") -> Model:
+def train(docs: DataFrame, order: int = 3, text_column: str = "text") -> Model:
     """Counts all words of all rows of ``docs`` and stores the model under the checkpoint folder.
 
     Words are lower-cased (A-Z) runs without ASCII white space; every text,

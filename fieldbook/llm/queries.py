@@ -18,7 +18,7 @@ def held_out(id_column: str, parts: int, part: int) -> Column:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores every document by a word bigram model of nine tenths of them.
+    """Scores every document by a word trigram model of nine tenths of them.
 
     A tenth of the documents, chosen by a checksum of the id, is held out.
     """

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fieldbook.llm import mixing, ngram_model, phrase_index, quality, token_counts
+from fieldbook.llm import mixing, ngram_model, phrase_index, quality, queries, token_counts
 from fieldbook.llm.near_duplicates import near_duplicate_groups
 from fieldbook.llm.words import SPACED, chunks
 from tests.llm.made_up import alphanumeric, documents, lower, spaced, texts
@@ -96,6 +96,16 @@ def test_language_model(spark, docs, found):
         assert rows[i].base_score == pytest.approx(base)
 
 
+def test_document_scores_look_back_two_words(spark, tmp_path):
+    """After "q" alone, "r" and "t" are equally likely; the word before "q" tells which follows."""
+    rows = [(i, text) for i, text in enumerate(["p q r", "s q t"] * 40 + ["p q t", "s q r"] * 10)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    by = collections.defaultdict(set)
+    for r in queries.language_model_scores(spark, str(tmp_path)).collect():
+        by[rows[r.doc_id][1]].add(r.score)
+    assert min(by["p q r"]) > max(by["p q t"]) + 0.3 and min(by["s q t"]) > max(by["s q r"]) + 0.3
+
+
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_probabilities_add_up(spark, order):
     """After any context, the words of the vocabulary, the end and one unknown word share probability 1."""
