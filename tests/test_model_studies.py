@@ -68,3 +68,15 @@ def test_assessment_goes_on_where_it_stopped(spark, sf_small, tmp_path):
         whole = forecasts.assess_profitability(spark, str(tmp_path)).select(got.columns)
         assert got.count() > 0 and sorted(map(str, got.collect())) == sorted(map(str, whole.collect()))
     assert incremental.streaming_forecast_assessment(spark, str(tmp_path)).count() == whole.count()
+
+
+def test_assessment_of_files_in_any_order(spark, sf_small, tmp_path):
+    """Many files, none in order of time, and forecasts that are issued anew after most of a year."""
+    requests, outputs = (spark.read.parquet(os.path.join(sf_small, f"forecast_{n}.parquet")) for n in ("requests", "outputs"))
+    anew = outputs.where("request_id % 3 = 0").withColumns({
+        "issued_at": F.expr("issued_at + interval 300 days"), "output_id": F.col("output_id") + 10**9, "yield_point": F.col("yield_point") * 2})
+    requests.repartition(20).write.parquet(str(tmp_path / "forecast_requests.parquet"))
+    outputs.unionByName(anew).repartition(20).write.parquet(str(tmp_path / "forecast_outputs.parquet"))
+    got = incremental.streaming_forecast_assessment(spark, str(tmp_path))
+    whole = forecasts.assess_profitability(spark, str(tmp_path)).select(got.columns)
+    assert sorted(map(str, got.collect())) == sorted(map(str, whole.collect()))
