@@ -1,7 +1,8 @@
 """Finds licence phrases and licence notices in texts, with SQL expressions only.
 
 Phrases are found word for word. Notices may be reworded: a block of text counts
-if it contains most of a template's different words. The join of blocks with
+if it contains most of a template's different words, and those that name the
+licence. The join of blocks with
 templates is exact. Template words are ranked by how many documents have them,
 rarest first; a block that contains enough of a template must share one of the
 template's rarest words, so only blocks with such a word are built and joined,
@@ -40,6 +41,9 @@ NOTICES = (
     ("this work is licensed under a creative commons attribution 4 0 international license", "cc-by"),
 )
 
+#: Words that name a licence: a block without them isn't that notice, however many of the others it has.
+NAMES = ("apache", "gnu", "mit")
+
 
 def _phrase_pattern(phrase: str) -> str:
     """Matches a phrase's first word where the others follow it, so that overlapping places count."""
@@ -90,7 +94,8 @@ def notice_blocks(docs: DataFrame, notices: tuple[tuple[str, str], ...], contain
                   text_column: str = "text") -> DataFrame:
     """Every block of text that contains at least ``containment`` of a notice's different words.
 
-    Blocks are twice as long as the longest notice and start every half of that.
+    It must also contain those of ``NAMES`` that the notice has. Blocks are twice as
+    long as the longest notice and start every half of that.
     Returns the id, ``start`` (word number), ``label`` and ``score``.
     """
     sets = [(label, sorted(set(notice.lower().split()))) for notice, label in notices]
@@ -107,10 +112,11 @@ def notice_blocks(docs: DataFrame, notices: tuple[tuple[str, str], ...], contain
         needed, ranked = math.ceil(containment * len(own) - 1e-9), sorted(own, key=order.index)
         prefix = ranked[:len(own) - needed + 1]
         rare |= {w for w in prefix if w in frequency}
-        rows += [(label, order.index(w) + 1, len(own) - i, len(own), needed, [order.index(x) + 1 for x in ranked])
+        rows += [(label, order.index(w) + 1, len(own) - i, len(own), needed, [order.index(x) + 1 for x in ranked],
+                  [order.index(x) + 1 for x in own if x in NAMES])
                  for i, w in enumerate(prefix)]
     templates = docs.sparkSession.createDataFrame(
-        rows, "label string, rank int, left int, size int, needed int, ranks array<int>")
+        rows, "label string, rank int, left int, size int, needed int, ranks array<int>, names array<int>")
 
     candidates = docs.where(F.col(text_column).rlike(f"(?i)(?<!{WORD})(?:{'|'.join(sorted(rare)) or '(?!)'})(?!{WORD})"))
     ranked_words = F.array(*map(F.lit, order))
@@ -123,4 +129,5 @@ def notice_blocks(docs: DataFrame, notices: tuple[tuple[str, str], ...], contain
     pairs = blocks.select("*", F.posexplode("own").alias("place", "rank")).join(F.broadcast(templates), "rank")
     pairs = pairs.where(F.least(F.col("left"), F.size("own") - F.col("place")) >= F.col("needed"))
     shared = F.size(F.array_intersect("own", "ranks"))
-    return pairs.where(shared >= F.col("needed")).select(id_column, "start", "label", (shared / F.col("size")).alias("score")).distinct()
+    named = F.size(F.array_except("names", "own")) == 0
+    return pairs.where((shared >= F.col("needed")) & named).select(id_column, "start", "label", (shared / F.col("size")).alias("score")).distinct()
