@@ -22,15 +22,21 @@ KNOWN_FORMS = (("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20),
 ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"(?i)example", r"^(.)\1*$")
 
 _ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-_CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{%d,}"
+_CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{%d,}"
 
 
 @dataclass(frozen=True)
 class EntropyRule:
-    """Least entropy in bits per character of a window, for hexadecimal and for other strings."""
+    """Least entropy in bits per character of a window, for hexadecimal strings, those without digits and others.
+
+    Long words, names in code and paths have no digits either, so the bound is higher
+    there: it spares nearly all of them, but also about half of all random strings of
+    20 letters and an eighth of those of 32.
+    """
 
     window: int = 20
     hexadecimal: float = 3.2
+    letters: float = 4.0
     other: float = 3.8
 
 
@@ -67,7 +73,7 @@ def _spans(text: Column, pattern: str, kind: int, wanted) -> Column:
 
 
 def _random(string: Column, rule: EntropyRule, allowed: tuple[str, ...]) -> Column:
-    bits = F.when(string.rlike("^[0-9a-fA-F]+$"), rule.hexadecimal).otherwise(rule.other)
+    bits = F.when(string.rlike("^[0-9a-fA-F]+$"), rule.hexadecimal).when(~string.rlike("[0-9]"), rule.letters).otherwise(rule.other)
     harmless = F.lit(False)
     for pattern in allowed:
         harmless = harmless | string.rlike(pattern)
