@@ -17,7 +17,7 @@ from fieldbook.llm.near_duplicates import near_duplicate_groups
 from fieldbook.llm.phrase_index import build_index, search, words_hit
 from fieldbook.llm.quality import score_quality
 from fieldbook.llm.secrets import find_secrets, redact
-from fieldbook.session import scratch_path
+from fieldbook.session import scratch_path, written
 from fieldbook.sources.tables import read_table
 
 
@@ -53,8 +53,12 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Deals blocks of the documents' words to output shards, so that each source has its target share."""
-    return block_texts(docs, mix(docs))
+    """Deals blocks of the documents' words to output shards, so that each source has its target share.
+
+    Ids may be null or repeated, so each row gets a number of its own, which is stored with its text.
+    """
+    rows = written(docs.select("doc_id", "source", "text", F.monotonically_increasing_id().alias("row")), "mix-rows")
+    return block_texts(rows, mix(rows, key_column="row"), key_column="row")
 
 
 STAGES = [

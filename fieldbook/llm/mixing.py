@@ -110,7 +110,7 @@ def draw_shards(slots: list[int], shard_blocks: int, seed: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Mix:
-    """``documents``: doc_id, source, source_size, target, size, number, place of every row.
+    """``documents``: doc_id, key, source, source_size, target, size, number, place of every row.
     ``pieces``: shard, slot, number, place, doc_id, first_word, n_words of all that the mix takes."""
 
     documents: DataFrame
@@ -119,18 +119,20 @@ class Mix:
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_share: float = 1.5, most: float = 2.0,
         block_words: int = 256, shard_blocks: int = 16_384, seed: int = 7, id_column: str = "doc_id",
-        text_column: str = "text", source_column: str = "source") -> Mix:
+        text_column: str = "text", source_column: str = "source", key_column: str | None = None) -> Mix:
     """Plans which words of which documents each output shard takes; see :func:`share_out` for the targets.
 
     Words are runs without ASCII white space; a null or empty text has none and
     is never taken. A null source is a source. Repeated rows count as documents of
     their own. The same input gives the same mix. There are at most about 10,000
-    output shards; they grow beyond ``shard_blocks`` blocks for that.
+    output shards; they grow beyond ``shard_blocks`` blocks for that. ``key_column``
+    is what :func:`block_texts` finds a row's text by, the id if it isn't given.
     """
     spark = docs.sparkSession
     folder = scratch_path(spark, "source-mix")
     docs.select(
-        F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"),
+        F.col(id_column).alias("doc_id"), F.col(key_column or id_column).alias("key"), F.col(source_column).alias("source"),
+        F.xxhash64(text_column).alias("_content"),
         F.coalesce(F.regexp_count(text_column, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
     ).write.parquet(f"{folder}/sizes")
     sized = spark.read.parquet(f"{folder}/sizes")
@@ -164,14 +166,14 @@ def _placed(sized: DataFrame, groups: int, seed: int) -> DataFrame:
     It is summed up within groups of some thousand documents and over the groups,
     so that no task holds a whole source.
     """
-    rows = sized.withColumn("_order", F.xxhash64("doc_id", F.lit(seed))).withColumn("_group", F.pmod("_order", F.lit(groups)))
+    rows = sized.withColumn("_order", F.xxhash64("doc_id", "_content", F.lit(seed))).withColumn("_group", F.pmod("_order", F.lit(groups)))
     within = Window.partitionBy("number", "_group").orderBy("_order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
     before = Window.partitionBy("number").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     starts = rows.groupBy("number", "_group").agg(F.sum("size").alias("_sum")).select(
         "number", "_group", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start"))
     rows = rows.withColumn("_within", F.sum("size").over(within) - F.col("size"))
     return rows.join(starts, ["number", "_group"]).withColumn("place", F.col("_start") + F.col("_within")).drop(
-        "_order", "_group", "_start", "_within")
+        "_content", "_order", "_group", "_start", "_within")
 
 
 def _pieces(placed: DataFrame, lots: DataFrame, sources: DataFrame, block_words: int) -> DataFrame:
@@ -201,16 +203,20 @@ def words_taken(mixed: Mix) -> DataFrame:
         F.when(F.col("size") > 0, F.coalesce("taken", F.lit(0))).otherwise(0).cast("long").alias("taken"))
 
 
-def block_texts(docs: DataFrame, mixed: Mix, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def block_texts(docs: DataFrame, mixed: Mix, id_column: str = "doc_id", text_column: str = "text",
+                key_column: str | None = None) -> DataFrame:
     """The mix itself: ``shard``, ``slot``, ``source``, ``doc_id``, ``part`` and ``text`` of every piece taken.
 
     A block is a shard's rows with one source and slot, in order of ``part``. Each
-    piece keeps its words' own white space. Ids of ``docs`` must be unique here.
+    piece keeps its words' own white space. ``key_column`` is the one given to
+    :func:`mix`; its values must be stored, unique and not null. Without it, that
+    holds for the ids.
     """
-    pieces = mixed.pieces.groupBy("doc_id").agg(F.collect_list(
+    pieces = mixed.pieces.groupBy("number", "place").agg(F.collect_list(
         F.struct("shard", "slot", F.col("offset").alias("part"), "first_word", "n_words")).alias("pieces"))
-    named = mixed.documents.select("doc_id", "source").join(pieces, "doc_id")
-    texts = named.join(docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")), "doc_id")
+    named = mixed.documents.where("size > 0").join(pieces, ["number", "place"]).select("key", "source", "pieces")
+    texts = named.join(docs.select(
+        F.col(key_column or id_column).alias("key"), F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")), "key")
 
     def cut(batches):
         for batch in batches:

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fieldbook.llm import mixing, ngram_model, phrase_index, quality, queries, token_counts
 from fieldbook.llm.near_duplicates import near_duplicate_groups
 from fieldbook.llm.words import SPACED, chunks
@@ -141,6 +142,18 @@ def test_mix(docs, found):
     assert max(blocks.values()) == 16 and sum(blocks.values()) == sum(r.taken for r in rows)
 
 
+def test_mix_of_rows_with_null_and_repeated_ids(spark):
+    ids = [None] * 5 + [7] * 5 + [8]
+    own = {f"w{i}x{k}": (doc_id, i) for i, doc_id in enumerate(ids) for k in range(40 * i + 3)}
+    rows = [(doc_id, " ".join(w for w, at in own.items() if at[1] == i), "a") for i, doc_id in enumerate(ids)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    taken = collections.Counter()
+    for r in corpus_pipeline.mix_sources(spark, docs, "").collect():
+        assert {own[w][0] for w in r.text.split()} == {r.doc_id}
+        taken.update(r.text.split())
+    assert set(taken) == set(own) and max(taken.values()) == 2 and sum(taken.values()) == round(1.5 * len(own))
+
+
 def test_shares_stop_at_twice_a_source():
     shares = mixing.share_out({"a": 10, "b": 1000, None: 1000}, weights=(5, 2, 1))
     assert [s.source for s in shares] == ["a", "b", None]
