@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 from fieldbook.llm.words import ALPHANUMERIC, chunks
-from fieldbook.session import scratch_path
+from fieldbook.session import scratch_path, written
 
 #: Bytes of test items searched at once; more items are searched in several turns.
 QUERY_BYTES = 16 << 20
@@ -86,14 +86,15 @@ def search(index: DataFrame, items: DataFrame, window: int = 13, slack: int = 0,
     which one window's words all stand within ``slack`` words of the rarest one, in
     any order (none if ``slack`` is 0). An item of fewer words is one window; one
     without words, or null, matches nothing. Items are searched ``query_bytes`` at a
-    time, so any number of them fits.
+    time, so any number of them fits, also of copies of one text; repeated rows count once.
     """
-    asked = items.select(F.col(item_id).alias("id"), F.col(item_text).alias("text")).where("text is not null")
+    asked = written(items.select(F.col(item_id).alias("id"), F.col(item_text).alias("text")).where("text is not null").distinct(),
+                    "phrase-items")
     total = asked.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     turns = total // query_bytes + 1
     found = None
     for turn in range(turns):
-        rows = asked.where(F.pmod(F.xxhash64("text"), F.lit(turns)) == turn).collect()
+        rows = asked.where(F.pmod(F.xxhash64("id", "text"), F.lit(turns)) == turn).collect()
         part = _search(index, _prepared(rows, window) if rows else None, slack, asked.schema["id"].dataType)
         found = part if found is None else found.unionByName(part)
     if turns == 1:

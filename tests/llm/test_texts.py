@@ -78,6 +78,16 @@ def test_phrases(spark, docs, found, query_bytes):
         assert got[i] == (len(own), len(hit), seen)
 
 
+def test_copies_of_one_item_are_searched_in_several_turns(spark, monkeypatch):
+    searched, prepared = [], phrase_index._prepared
+    monkeypatch.setattr(phrase_index, "_prepared", lambda rows, window: searched.append(len(rows)) or prepared(rows, window))
+    docs = spark.createDataFrame([(1, "x one two three y"), (2, "two one")], "doc_id long, text string")
+    items = spark.createDataFrame([(i % 60, "one two three") for i in range(120)], "item_id long, text string")
+    rows = phrase_index.search(phrase_index.build_index(docs), items, query_bytes=250).collect()
+    assert {r.id: sorted(r["items"]) for r in rows} == {1: list(range(60)), 2: []}
+    assert sum(searched) == 60 and max(searched) <= 30
+
+
 def test_words_near_each_other(spark):
     docs = spark.createDataFrame([(1, "x c b a y"), (2, "a " + "z " * 9 + "b c"), (3, "a b")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a b c")], "item_id long, text string")
