@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbook.llm import licenses, mixing, ngram_model, phrase_index, quality, secrets, token_counts, vector_search
+from fieldbook.llm import licenses, mixing, ngram_model, phrase_index, pieces, quality, secrets, token_counts, vector_search
 from fieldbook.llm.near_duplicates import near_duplicate_groups
 from fieldbook.sources.tables import read_table
 
@@ -37,6 +37,15 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_file: st
     return token_counts.count_tokens(read_table(spark, data_dir, "documents", ["doc_id", "text"]), file, max_tokens)
 
 
+def document_piece_ids(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Digests of every document's sentencepiece ids and of the text that they stand for, to compare encoded corpora."""
+    file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = pieces.encode_texts(read_table(spark, data_dir, "documents", ["doc_id", "text"]), file)
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"), "differs")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix to target weights takes."""
     return mixing.words_taken(mixing.mix(read_table(spark, data_dir, "documents", ["doc_id", "text", "source"])))
