@@ -133,7 +133,8 @@ def _search(anchors: DataFrame, rows: DataFrame, primes: list[int], k: int, allo
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
     asked = anchors.select("width", place(down).alias("line"), every(across).alias("column"), *[F.col(c).alias(f"a_{c}") for c in ("ids", "labels", "vectors", "bars")])
     held = rows.select("width", place(across).alias("column"), every(down).alias("line"), "ids", "labels", "vectors")
-    pairs = held.join(asked, ["column", "line", "width"]).withColumn("cell", F.concat_ws(":", "column", "line", "width")).drop("column", "line")
+    # A merge join brings the pairs of each cell one after the other, so that the cell passes on its best rows once.
+    pairs = held.join(asked.hint("merge"), ["column", "line", "width"]).withColumn("cell", F.concat_ws(":", "column", "line", "width")).drop("column", "line")
     first = Window.partitionBy("anchor_id", "bar").orderBy(F.desc("score"), "id")
     return pairs.mapInArrow(run, "anchor_id long, bar int, id long, score long").withColumn(
         "rank", F.row_number().over(first)).where(F.col("rank") <= k)
