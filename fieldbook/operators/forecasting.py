@@ -2,21 +2,24 @@
 
 High-cardinality text columns are replaced by smoothed target means. For rows that
 a model is fitted on, these come from other folds only. Means are small tables, so
-adding them moves no panel rows. The rest is a Spark ML pipeline.
+adding them moves no panel rows. A Spark ML pipeline prepares the other columns, and
+boosted trees learn from all of them; models that are needed together are trained
+together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import reduce
 from multiprocessing.pool import ThreadPool
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldbook.operators import splits, trees
 from fieldbook.session import written
 
 TARGETS = {"yield": "production_quintals", "cost": "cost"}
@@ -53,10 +56,7 @@ def _smoothed(n: Column, total: Column, squares: Column, n_all: Column, total_al
 
 
 def target_means(fit: DataFrame, column: str, value: str, crossfit: bool) -> DataFrame:
-    """``encoding`` of each value of ``column``; with ``crossfit`` per ``fold``, from the rows of other folds.
-
-    The row with ``known`` false holds what a value without rows gets.
-    """
+    """``encoding`` of each value of ``column``; with ``crossfit`` per ``fold``, from the rows of other folds."""
     centre = fit.agg(F.avg(value)).first()[0] or 0.0
     x = F.col(value) - centre
     sums = [F.count(x).alias("n"), F.sum(x).alias("s"), F.sum(x * x).alias("q")]
@@ -90,25 +90,27 @@ def _numeric(rows: DataFrame) -> DataFrame:
         {c: F.coalesce(c, F.lit("Unknown")) for c in LEVELS})
 
 
-def fit_model(fit: DataFrame, target: str, trees: int = 40, depth: int = 5, seed: int = 1) -> PipelineModel:
-    """Boosted trees for log(1 + target) on encoded fit rows."""
+#: What the trees read of a row, in this order, and which of these are numbers of levels.
+INPUTS = (*[f"encoded_{c}" for c in ENCODED], *[f"{c}_i" for c in LEVELS], *[f"{c}_m" for c in NUMBERS])
+CATEGORIES = set(range(len(ENCODED), len(ENCODED) + len(LEVELS)))
+
+
+def prepare(fit: DataFrame) -> PipelineModel:
+    """Numbers the levels, fills gaps and scales, as encoded fit rows have it."""
     check_leakage()
-    encoded = [f"encoded_{c}" for c in ENCODED]
-    stages = [
+    return Pipeline(stages=[
         StringIndexer(inputCols=list(LEVELS), outputCols=[f"{c}_i" for c in LEVELS], handleInvalid="keep"),
         OneHotEncoder(inputCols=[f"{c}_i" for c in LEVELS], outputCols=[f"{c}_v" for c in LEVELS]),
         Imputer(inputCols=list(NUMBERS), outputCols=[f"{c}_m" for c in NUMBERS], strategy="median"),
         VectorAssembler(inputCols=[f"{c}_m" for c in NUMBERS], outputCol="numbers"),
         StandardScaler(inputCol="numbers", outputCol="scaled", withMean=True),
-        VectorAssembler(inputCols=[*encoded, *[f"{c}_v" for c in LEVELS], "scaled"], outputCol="features"),
-        GBTRegressor(labelCol="label", maxIter=trees, maxDepth=depth, stepSize=0.2, seed=seed, maxBins=64),
-    ]
-    return Pipeline(stages=stages).fit(_numeric(fit).withColumn("label", F.log1p(F.col(TARGETS[target]))))
+        VectorAssembler(inputCols=[*[f"encoded_{c}" for c in ENCODED], *[f"{c}_v" for c in LEVELS], "scaled"], outputCol="features"),
+    ]).fit(_numeric(fit))
 
 
 def features(rows: DataFrame, model: PipelineModel) -> DataFrame:
-    """Encoded rows with the vector ``features`` that the trees of ``model`` read."""
-    return PipelineModel(model.stages[:-1]).transform(_numeric(rows))
+    """Encoded rows with the vector ``features`` and, for the trees, the same columns as ``x``."""
+    return model.transform(_numeric(rows)).withColumn("x", F.array(*[F.col(c).cast("double") for c in INPUTS]))
 
 
 def position_names(vectors: DataFrame) -> list[tuple[str, str]]:
@@ -134,31 +136,25 @@ def needed_columns(model: PipelineModel) -> set[str]:
     return {c.removeprefix("encoded_") for c in inputs if c.startswith("encoded_")} | (inputs & {*LEVELS, *NUMBERS})
 
 
-def predict(rows: DataFrame, model: PipelineModel, spreads: DataFrame) -> DataFrame:
-    """Adds ``predicted``, ``q10`` and ``q90`` on the target's own scale.
+class Spread(NamedTuple):
+    """Trees that group rows by the size of their errors; ``low`` and ``high`` by tree and leaf."""
 
-    ``spreads`` holds the 10 % and 90 % quantiles of log-scale errors by crop, and
-    those over all crops where ``crop`` is null.
-    """
-    overall = spreads.where("crop is null").select(F.col("low").alias("_l"), F.col("high").alias("_h"))
-    own = spreads.where("crop is not null").select(F.col("crop").alias("_crop"), "low", "high")
-    scored = model.transform(_numeric(rows)).join(own, F.col("crop") == F.col("_crop"), "left").crossJoin(F.broadcast(overall))
-    back = lambda c: F.greatest(F.exp(c) - 1, F.lit(0.0))
-    p = F.col("prediction")
-    return scored.select(*rows.columns, back(p).alias("predicted"), back(p + F.least(F.coalesce("low", "_l"), F.lit(0.0))).alias("q10"),
-                         back(p + F.greatest(F.coalesce("high", "_h"), F.lit(0.0))).alias("q90"))
+    trees: list[trees.Trees]
+    low: list[list[float]]
+    high: list[list[float]]
 
 
 class Learned(NamedTuple):
-    """A fitted pipeline with the target means that new rows are encoded by."""
+    """What a model needs for new rows: the preparation, the target means, and boosted trees (one model for each weight)."""
 
     model: PipelineModel
     means: dict[str, DataFrame]
     mean: float
+    trees: list[trees.Trees]
 
 
-def side_by_side(function: Callable, items: Iterable, jobs: int = 6) -> list:
-    """Runs independent trainings at once: the many short jobs of one leave most of a cluster idle."""
+def side_by_side(function: Callable, items: Iterable, jobs: int = 8) -> list:
+    """Runs independent steps at once: many short jobs in a row leave most of a cluster idle."""
     with ThreadPool(jobs) as pool:
         return pool.map(function, items, chunksize=1)
 
@@ -168,27 +164,79 @@ def crossfit(fit: DataFrame, target: str, mean: float) -> DataFrame:
     return encode(fit, {c: target_means(fit, c, TARGETS[target], True) for c in ENCODED}, mean)
 
 
-def learn(fit: DataFrame, target: str) -> Learned:
-    """Target means and boosted trees from fit rows with their ``fold``."""
-    mean = fit.agg(F.avg(TARGETS[target])).first()[0]
-    model = fit_model(written(crossfit(fit, target, mean), "encoded-rows"), target)
-    return Learned(model, {c: target_means(fit, c, TARGETS[target], False) for c in ENCODED}, mean)
+def learn(work: list[tuple[DataFrame, str]], weights: Column | None = None) -> list[Learned]:
+    """A model for log(1 + target) from each set of fit rows with their ``fold``; all are trained together.
+
+    ``weights`` gives each row several weights, and so several models for each set.
+    """
+    weights = F.array(F.lit(1.0)) if weights is None else weights
+
+    def ready(item: tuple[int, tuple[DataFrame, str]]) -> tuple[Learned, DataFrame]:
+        i, (fit, target) = item
+        mean = fit.agg(F.avg(TARGETS[target])).first()[0] or 0.0
+        rows = written(crossfit(fit, target, mean), "encoded-rows")
+        model = prepare(rows)
+        means = {c: target_means(fit, c, TARGETS[target], False) for c in ENCODED}
+        return Learned(model, means, mean, []), features(rows, model).select(
+            F.lit(i).alias("set"), "x", F.log1p(TARGETS[target]).alias("y"), weights.alias("weights"))
+
+    prepared = side_by_side(ready, enumerate(work))
+    found = trees.fit_together(written(reduce(DataFrame.unionByName, [rows for _, rows in prepared]), "training-rows"), CATEGORIES)
+    return [learned._replace(trees=found.get(i, [])) for i, (learned, _) in enumerate(prepared)]
 
 
 def score(rows: DataFrame, learned: Learned) -> DataFrame:
-    """Adds the log-scale ``prediction`` to rows that the model hasn't learned from."""
-    return learned.model.transform(_numeric(encode(rows, learned.means, learned.mean))).select(*rows.columns, "prediction")
+    """Adds the log-scale ``predictions`` of all models, ``prediction`` of the first, and ``x``, to rows that they haven't learned from."""
+    ready = features(encode(rows, learned.means, learned.mean), learned.model).select(*rows.columns, "x")
+    return trees.score(ready, {0: learned.trees}, F.col("x")).withColumn("prediction", F.col("predictions")[0])
+
+
+def error_spreads(errors: list[DataFrame], members: int = 10, depth: int = 4) -> list[Spread]:
+    """How far errors reach below and above 0, for rows of every kind.
+
+    Each table holds ``x`` and the log-scale error ``e`` of rows that a model hasn't
+    seen. Trees on resampled rows group them by the size of their errors, and each
+    leaf keeps the 10 % and 90 % quantiles of its own.
+    """
+    drawn = F.transform(F.sequence(F.lit(0), F.lit(members - 1)), lambda member: splits.bootstrap_multiplicity(member, keys=("x", "e")).cast("double"))
+    rows = written(reduce(DataFrame.unionByName, [table.select(F.lit(i).alias("set"), "x", "e", F.abs("e").alias("y"), drawn.alias("weights"))
+                                                  for i, table in enumerate(errors)]), "errors")
+    models = trees.fit_together(rows, CATEGORIES, trees=1, depth=depth)
+    placed = trees.leaves(rows, models, F.col("x"), F.col("set")).select("set", "e", F.posexplode("leaves").alias("tree", "leaf"))
+    bounds = placed.groupBy("set", "tree", "leaf").agg(F.percentile_approx("e", [0.1, 0.9], 1000).alias("q")).collect()
+    out = []
+    for i in range(len(errors)):
+        low, high = ([[0.0] * 2 ** depth for _ in range(members)] for _ in range(2))
+        for r in bounds:
+            if r["set"] == i:
+                low[r["tree"]][r["leaf"]], high[r["tree"]][r["leaf"]] = r["q"]
+        out.append(Spread(models.get(i, []), low, high))
+    return out
+
+
+def predict(rows: DataFrame, learned: Learned, spread: Spread) -> DataFrame:
+    """Adds ``predicted``, ``q10`` and ``q90`` on the target's own scale; the quantiles are means over the trees of ``spread``."""
+    placed = trees.leaves(score(rows, learned), {0: spread.trees}, F.col("x"))
+
+    def reach(table: list[list[float]]) -> Column:
+        values = F.array(*[F.array(*map(F.lit, line)) for line in table])
+        each = F.zip_with(values, "leaves", lambda line, leaf: F.get(line, leaf))
+        return F.coalesce(F.aggregate(each, F.lit(0.0), lambda total, v: total + v) / F.lit(len(table)), F.lit(0.0))
+
+    back = lambda c: F.greatest(F.exp(c) - 1, F.lit(0.0))
+    p = F.col("prediction")
+    return placed.select(*rows.columns, back(p).alias("predicted"), back(p + F.least(reach(spread.low), F.lit(0.0))).alias("q10"),
+                         back(p + F.greatest(reach(spread.high), F.lit(0.0))).alias("q90"))
 
 
-def error_spreads(fit: DataFrame, target: str, unseen_folds: int = 2, least_rows: int = 50) -> DataFrame:
-    """The 10 % and 90 % quantiles of log-scale errors by crop, and over all crops where ``crop`` is null.
+def learn_with_spreads(fits: list[DataFrame], unseen_folds: int = 2) -> list[dict[str, tuple[Learned, Spread]]]:
+    """For each set of fit rows, both targets' models and the reach of their errors.
 
-    The errors are those of a second model on folds that it hasn't seen. Crops with
-    fewer than ``least_rows`` errors have no row of their own.
+    The errors are those of a second model on ``unseen_folds`` of the folds.
     """
-    learned = learn(fit.where(F.col("fold") >= unseen_folds), target)
-    errors = score(fit.where(F.col("fold") < unseen_folds), learned).select(
-        "crop", (F.log1p(F.col(TARGETS[target])) - F.col("prediction")).alias("e"))
-    bounds = [F.percentile_approx("e", p, 1000).alias(n) for n, p in (("low", 0.1), ("high", 0.9))]
-    own = errors.groupBy("crop").agg(F.count("e").alias("n"), *bounds).where(F.col("n") >= least_rows).drop("n")
-    return own.unionByName(errors.agg(*bounds).withColumn("crop", F.lit(None).cast("string")))
+    sets = [(fit, target) for fit in fits for target in TARGETS]
+    learned = learn(sets + [(fit.where(F.col("fold") >= unseen_folds), target) for fit, target in sets])
+    unseen = [score(fit.where(F.col("fold") < unseen_folds), second).select("x", (F.log1p(TARGETS[target]) - F.col("prediction")).alias("e"))
+              for (fit, target), second in zip(sets, learned[len(sets):], strict=True)]
+    done = iter(zip(learned, error_spreads(unseen)))
+    return [{target: next(done) for target in TARGETS} for _ in fits]

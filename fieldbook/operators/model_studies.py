@@ -10,7 +10,7 @@ from functools import reduce
 
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, LinearRegression, LinearRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel, RandomForestRegressor
 from pyspark.ml.stat import Summarizer
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, Window
@@ -61,14 +61,11 @@ def contributions(vectors: DataFrame, columns: list[str], weights: list[float],
 
 def cross_validate(rows: DataFrame, k: int = 5) -> DataFrame:
     """Errors of models that learned from the other folds, by target and fold; fold -1 is their mean, -2 their deviation."""
-    def one(work: tuple[str, int]) -> DataFrame:
-        target, fold = work
-        learned = forecasting.learn(rows.where(F.col("fold") != fold), target)
-        return forecasting.score(rows.where(F.col("fold") == fold), learned).select(
-            F.lit(target).alias("target"), "fold", F.col(forecasting.TARGETS[target]).alias("actual"),
-            on_own_scale(F.col("prediction")).alias("predicted"))
-
-    scored = forecasting.side_by_side(one, [(t, f) for t in forecasting.TARGETS for f in range(k)])
+    work = [(target, fold) for target in forecasting.TARGETS for fold in range(k)]
+    learned = forecasting.learn([(rows.where(F.col("fold") != fold), target) for target, fold in work])
+    scored = [forecasting.score(rows.where(F.col("fold") == fold), own).select(
+        F.lit(target).alias("target"), "fold", F.col(forecasting.TARGETS[target]).alias("actual"),
+        on_own_scale(F.col("prediction")).alias("predicted")) for (target, fold), own in zip(work, learned, strict=True)]
     names = ("rmse", "mae", "r2")
     folds = written(evaluation.regression_metrics(reduce(DataFrame.unionByName, scored), ("target", "fold")).select(
         "target", "fold", *names), "fold-metrics")
@@ -77,29 +74,24 @@ def cross_validate(rows: DataFrame, k: int = 5) -> DataFrame:
     return reduce(DataFrame.unionByName, [folds, *overall])
 
 
-def bootstrap_band(vectors: DataFrame, members: int = 20, trees: int = 40, depth: int = 5) -> DataFrame:
-    """How far the predictions of each test row spread over models of resampled fit rows."""
-    def one(member: int) -> GBTRegressor:
-        fit = splits.bootstrap(vectors.where("role = 'fit'"), member).where("multiplicity > 0")
-        return GBTRegressor(labelCol="label", weightCol="multiplicity", maxIter=trees, maxDepth=depth, stepSize=0.2, maxBins=64,
-                            seed=1, predictionCol=f"member_{member}").fit(fit)
+def resampled_models(fit: DataFrame, members: int = 20) -> dict[str, forecasting.Learned]:
+    """For each target, models of ``members`` bootstrap resamples of the fit rows; all are trained together."""
+    drawn = F.transform(F.sequence(F.lit(0), F.lit(members - 1)), lambda member: splits.bootstrap_multiplicity(member).cast("double"))
+    return dict(zip(forecasting.TARGETS, forecasting.learn([(fit, target) for target in forecasting.TARGETS], drawn), strict=True))
 
-    scored = vectors.where("role = 'test'")
-    for model in forecasting.side_by_side(one, range(members)):
-        scored = model.transform(scored)
-    each = F.array(*[on_own_scale(F.col(f"member_{m}")) for m in range(members)])
-    scored = scored.select("source_file", "line_no", F.array_sort(each).alias("p"))
 
+def band(predictions: Column, members: int) -> tuple[Column, Column, Column]:
+    """The 10 % and 90 % percentiles, interpolated, and the sample deviation of an array of predictions."""
     def percentile(share: float) -> Column:
         at = share * (members - 1)
-        low, high = F.col("p")[int(at)], F.col("p")[min(int(at) + 1, members - 1)]
+        low, high = sorted_[int(at)], sorted_[min(int(at) + 1, members - 1)]
         return low + (high - low) * (at - int(at))
 
-    mean = F.aggregate("p", F.lit(0.0), lambda s, x: s + x) / members
-    squares = F.aggregate(F.transform("p", lambda x: (x - F.col("mean")) * (x - F.col("mean"))), F.lit(0.0), lambda s, x: s + x)
-    return scored.withColumn("mean", mean).select(
-        "source_file", "line_no", percentile(0.1).alias("band_low"), percentile(0.9).alias("band_high"),
-        F.sqrt(squares / (members - 1)).alias("bootstrap_std"))
+    sorted_ = F.array_sort(predictions)
+    total = lambda values: F.aggregate(values, F.lit(0.0), lambda s, x: s + x)
+    mean = total(predictions) / members
+    squares = total(F.transform(predictions, lambda x: (x - mean) * (x - mean)))
+    return percentile(0.1), percentile(0.9), F.sqrt(squares / (members - 1))
 
 
 def shuffled_samples(test: DataFrame, repeats: int, cap: int) -> DataFrame:

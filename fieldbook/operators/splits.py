@@ -19,7 +19,7 @@ KEY = ("source_file", "line_no")
 DEFAULT_SEED = 20240101
 
 
-def unit_uniform(seed: int, salt: str, *cols) -> Column:
+def unit_uniform(seed: int, salt: str | Column, *cols) -> Column:
     """A uniform number in [0, 1) that depends only on the columns, seed and salt."""
     h = F.xxhash64(F.lit(int(seed)), F.lit(salt), *cols)
     return F.pmod(h, F.lit(1 << 52)).cast("double") / float(1 << 52)
@@ -60,13 +60,14 @@ def kfold(df: DataFrame, k: int = 5, seed: int = DEFAULT_SEED, keys=KEY) -> Data
     return df.withColumn("fold", F.least(F.floor(u * k), F.lit(k - 1)).cast("int"))
 
 
-def bootstrap_multiplicity(df: DataFrame, member: int, seed: int = DEFAULT_SEED, keys=KEY) -> Column:
+def bootstrap_multiplicity(member: int | Column, seed: int = DEFAULT_SEED, keys=KEY) -> Column:
     """Poisson(1) draw per row: the count of a row in a bootstrap resample of the same size.
 
     Inverse transform of a hashed uniform; the sum over n rows has mean n and
     variance n, as for multinomial resampling, and it needs no global state.
+    ``member`` may be a column, to draw for many resamples in one expression.
     """
-    u = unit_uniform(seed, f"bootstrap-{member}", *[F.col(c) for c in keys])
+    u = unit_uniform(seed, F.concat(F.lit("bootstrap-"), F.lit(member).cast("string")), *[F.col(c) for c in keys])
     e1 = math.exp(-1.0)
     cdf, term, expr = e1, e1, F.lit(12)
     bounds = []
@@ -80,7 +81,7 @@ def bootstrap_multiplicity(df: DataFrame, member: int, seed: int = DEFAULT_SEED,
 
 
 def bootstrap(df: DataFrame, member: int, seed: int = DEFAULT_SEED, keys=KEY) -> DataFrame:
-    return df.withColumn("multiplicity", bootstrap_multiplicity(df, member, seed, keys))
+    return df.withColumn("multiplicity", bootstrap_multiplicity(member, seed, keys))
 
 
 def permutation_sample(df: DataFrame, feature: str, cap: int = 1500, seed: int = DEFAULT_SEED,

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbook.operators import economics, evaluation, forecasting, quality, splits
+from fieldbook.operators import economics, evaluation, forecasting, model_studies, quality, splits, trees
 from fieldbook.plans import panel
-from fieldbook.session import path_exists, publish, published, table_home, written
+from fieldbook.session import newest, publish, publish_folder, table_home, written
 from fieldbook.sources import tables
 
 
@@ -40,77 +41,95 @@ def _home(spark: SparkSession, data_dir: str) -> str:
     return table_home(spark, "forecast-models", data_dir)
 
 
-def held_out(held: DataFrame, target: str, learned: forecasting.Learned, spreads: DataFrame) -> DataFrame:
+def held_out(held: DataFrame, target: str, learned: forecasting.Learned, spread: forecasting.Spread) -> DataFrame:
     """Predictions of calibration and test rows, in the form that the evaluation reads."""
-    scored = forecasting.predict(forecasting.encode(held, learned.means, learned.mean), learned.model, spreads)
-    return scored.select(
+    return forecasting.predict(held, learned, spread).select(
         "source_file", "line_no", F.xxhash64("source_file", "line_no").alias("record_id"), F.lit(target).alias("target"),
         F.lit("primary").alias("model"), F.when(F.col("role") == "test", "test").otherwise("calibration").alias("split"), "state", "crop",
         F.col(forecasting.TARGETS[target]).alias("actual"), "predicted", "q10", "q90", F.lit(None).cast("double").alias("bootstrap_std"))
 
 
-def learn_with_spreads(fits: list[DataFrame]) -> list[dict[str, tuple[forecasting.Learned, DataFrame]]]:
-    """For each set of fit rows, both targets' models and the spreads of their errors; all are trained side by side."""
-    learners = (forecasting.learn, forecasting.error_spreads)
-    work = [(learner, fit, target) for fit in fits for target in forecasting.TARGETS for learner in learners]
-    done = iter(forecasting.side_by_side(lambda w: w[0](*w[1:]), work))
-    return [{target: (next(done), next(done)) for target in forecasting.TARGETS} for _ in fits]
+def _save(spark: SparkSession, folder: str, learned: forecasting.Learned, spread: forecasting.Spread) -> None:
+    learned.model.write().save(f"{folder}/model")
+    for column, table in learned.means.items():
+        table.write.parquet(f"{folder}/means-{column}")
+    spark.createDataFrame([(learned.mean, spread.low, spread.high)], "mean double, low array<array<double>>, high array<array<double>>").write.parquet(
+        f"{folder}/numbers")
+    trees.to_table(spark, learned.trees).write.parquet(f"{folder}/trees")
+    trees.to_table(spark, spread.trees).write.parquet(f"{folder}/spread")
 
 
-def train_forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trains, saves and evaluates both models; returns their test metrics.
+def saved_model(spark: SparkSession, home: str, target: str) -> tuple[forecasting.Learned, forecasting.Spread]:
+    folder = f"{home}/{target}"
+    numbers = spark.read.parquet(f"{folder}/numbers").first()
+    means = {c: spark.read.parquet(f"{folder}/means-{c}") for c in forecasting.ENCODED}
+    read = lambda name: trees.from_table(spark.read.parquet(f"{folder}/{name}"))
+    return (forecasting.Learned(PipelineModel.load(f"{folder}/model"), means, numbers["mean"], read("trees")),
+            forecasting.Spread(read("spread"), numbers["low"], numbers["high"]))
+
+
+def train(spark: SparkSession, data_dir: str, studies: bool = False) -> str:
+    """Trains, evaluates and saves the models of both targets; returns their folder.
 
-    Beside the models it writes the predictions of all held-out rows, by target, the
-    factors that calibrate the intervals, and the metrics as JSON.
+    Beside the models it holds the predictions of all held-out rows, by target, the
+    factors that calibrate the intervals, and the metrics as JSON. With ``studies`` it
+    also holds the errors of a second learner, of plain means and of five folds. A new
+    version of the folder appears once all of it is there.
     """
     forecasting.check_leakage()
-    home, rows = _home(spark, data_dir), with_roles(spark, data_dir)
+    rows = with_roles(spark, data_dir)
     fit, held = rows.where("role = 'fit'"), rows.where("role != 'fit'")
-    learned = learn_with_spreads([fit])[0]
-    predictions = []
-    for target, ((model, means, mean), spreads) in learned.items():
-        model.write().overwrite().save(f"{home}/{target}/model")
-        spreads = publish(spreads, f"{home}/{target}/spreads")
-        means = {c: publish(table, f"{home}/{target}/means-{c}") for c, table in means.items()}
-        publish(spark.createDataFrame([(mean,)], "mean double"), f"{home}/{target}/overall")
-        predictions.append(held_out(held, target, forecasting.Learned(model, means, mean), spreads))
-    cached = written(reduce(DataFrame.unionByName, predictions).withColumn(
-        "prediction_id", F.xxhash64("record_id", "target")), "held-out-predictions")
-    factors = publish(evaluation.calibrate_interval_factor(spark, cached), f"{home}/factors")
-    intervals = evaluation.apply_interval(cached, factors)
-    cached.join(intervals.select("prediction_id", "lower", "upper"), "prediction_id").select(
-        "target", "split", "actual", "predicted", "lower", "upper", "bootstrap_std", "state", "crop",
-    ).write.mode("overwrite").partitionBy("target").parquet(f"{home}/predictions")
-
-    test = cached.where("split = 'test'")
-    wide = evaluation.regression_metrics(test, ("target",)).select("target", "r2", "rmse", "mae", "smape").join(
-        evaluation.log_scale_metrics(test, ("target",)).select("target", F.col("r2").alias("log_r2")), "target").join(
-        evaluation.interval_coverage(intervals).select("target", F.col("coverage_pct").alias("coverage")), "target").join(
-        cached.groupBy("target").agg(F.count_if(F.col("split") == "calibration").alias("n_calibration"),
-                                     F.count_if(F.col("split") == "test").alias("n_test")), "target")
-    wide = written(wide.withColumn("n_fit", F.lit(fit.count())), "model-metrics")
-    names = [c for c in wide.columns if c != "target"]
-    trained_on = F.lit(panel.clean_returns(spark, data_dir).count()).alias("clean_rows")
-    wide.select("target", F.struct(*names, trained_on).alias("metrics")).coalesce(1).write.mode("overwrite").json(f"{home}/metrics")
-    return wide.select("target", F.explode(F.array(*[
-        F.struct(F.lit(n).alias("metric"), F.col(n).cast("double").alias("value")) for n in names])).alias("m")).select("target", "m.*")
+    learned = forecasting.learn_with_spreads([fit])[0]
+
+    def fill(folder: str) -> None:
+        for target, parts in learned.items():
+            _save(spark, f"{folder}/{target}", *parts)
+        cached = written(reduce(DataFrame.unionByName, [held_out(held, target, *parts) for target, parts in learned.items()]).withColumn(
+            "prediction_id", F.xxhash64("record_id", "target")), "held-out-predictions")
+        factors = evaluation.calibrate_interval_factor(spark, cached)
+        factors.write.parquet(f"{folder}/factors")
+        intervals = evaluation.apply_interval(cached, factors)
+        cached.join(intervals.select("prediction_id", "lower", "upper"), "prediction_id").select(
+            "model", "target", "split", "actual", "predicted", "lower", "upper", "bootstrap_std", "state", "crop",
+        ).write.partitionBy("target").parquet(f"{folder}/predictions")
+
+        if studies:
+            second = [model_studies.second_learner(written(_vectors(rows, target, learned[target][0]), "model-vectors")).withColumn(
+                "target", F.lit(target)) for target in learned]
+            second = reduce(DataFrame.unionByName, second).withColumns({"model": F.lit("comparison"), "split": F.lit("test")})
+            columns = ("model", "target", "split", "actual", "predicted", "crop", "state")
+            evaluation.baseline_table(cached.select(*columns).unionByName(second, allowMissingColumns=True)).write.parquet(f"{folder}/baselines")
+            model_studies.cross_validate(fit).write.parquet(f"{folder}/cross-validation")
+
+        test = cached.where("split = 'test'")
+        wide = evaluation.regression_metrics(test, ("target",)).select("target", "r2", "rmse", "mae", "smape").join(
+            evaluation.log_scale_metrics(test, ("target",)).select("target", F.col("r2").alias("log_r2")), "target").join(
+            evaluation.interval_coverage(intervals).select("target", F.col("coverage_pct").alias("coverage")), "target").join(
+            cached.groupBy("target").agg(F.count_if(F.col("split") == "calibration").alias("n_calibration"),
+                                         F.count_if(F.col("split") == "test").alias("n_test")), "target")
+        counts = {"n_fit": F.lit(fit.count()), "clean_rows": F.lit(panel.clean_returns(spark, data_dir).count())}
+        names = [c for c in wide.columns if c != "target"] + list(counts)
+        wide.withColumns(counts).select("target", F.struct(*names).alias("metrics")).coalesce(1).write.json(f"{folder}/metrics")
+
+    return publish_folder(spark, _home(spark, data_dir), fill)
 
 
 def trained_home(spark: SparkSession, data_dir: str) -> str:
-    """The folder of the saved models, which are trained first if there are none."""
-    home = _home(spark, data_dir)
-    if not path_exists(spark, f"{home}/metrics/_SUCCESS"):
-        train_forecast_models(spark, data_dir)
-    return home
+    """The folder of the newest saved models, which are trained first if there are none."""
+    return newest(spark, _home(spark, data_dir)) or train(spark, data_dir)
 
 
-def _saved_means(spark: SparkSession, home: str, target: str) -> tuple[dict[str, DataFrame], float]:
-    means = {c: published(spark, f"{home}/{target}/means-{c}") for c in forecasting.ENCODED}
-    return means, published(spark, f"{home}/{target}/overall").first()["mean"]
+def train_forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole training job with all its studies; returns the test metrics."""
+    return saved_metrics(spark, train(spark, data_dir, studies=True))
+
 
+METRICS = ("r2", "log_r2", "rmse", "mae", "smape", "coverage", "n_fit", "n_calibration", "n_test")
 
-def saved_model(spark: SparkSession, home: str, target: str) -> forecasting.Learned:
-    return forecasting.Learned(PipelineModel.load(f"{home}/{target}/model"), *_saved_means(spark, home, target))
+
+def saved_metrics(spark: SparkSession, home: str) -> DataFrame:
+    return spark.read.json(f"{home}/metrics").select("target", F.explode(F.array(*[
+        F.struct(F.lit(n).alias("metric"), F.col(f"metrics.{n}").cast("double").alias("value")) for n in METRICS])).alias("m")).select("target", "m.*")
 
 
 def model_rows(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
@@ -118,11 +137,14 @@ def model_rows(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
 
     Target means of the rows that the models learned from come from other folds.
     """
-    home, rows, value = trained_home(spark, data_dir), with_roles(spark, data_dir), forecasting.TARGETS[target]
-    means, mean = _saved_means(spark, home, target)
-    encoded = forecasting.crossfit(rows.where("role = 'fit'"), target, mean).unionByName(
-        forecasting.encode(rows.where("role != 'fit'"), means, mean))
-    return forecasting.features(encoded, PipelineModel.load(f"{home}/{target}/model")).select(
+    return _vectors(with_roles(spark, data_dir), target, saved_model(spark, trained_home(spark, data_dir), target)[0])
+
+
+def _vectors(rows: DataFrame, target: str, learned: forecasting.Learned) -> DataFrame:
+    value = forecasting.TARGETS[target]
+    encoded = forecasting.crossfit(rows.where("role = 'fit'"), target, learned.mean).unionByName(
+        forecasting.encode(rows.where("role != 'fit'"), learned.means, learned.mean))
+    return forecasting.features(encoded, learned.model).select(
         "source_file", "line_no", "role", F.col(value).alias("actual"), F.log1p(value).alias("label"), "features")
 
 
@@ -139,25 +161,19 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quantile_interval_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw 10 % and 90 % quantiles of each target for the rows that the saved models haven't learned from."""
-    home, held, parts = trained_home(spark, data_dir), with_roles(spark, data_dir).where("role != 'fit'"), []
-    for target in forecasting.TARGETS:
-        learned = saved_model(spark, home, target)
-        parts.append(held_out(held, target, learned, published(spark, f"{home}/{target}/spreads")))
+    home, held = trained_home(spark, data_dir), with_roles(spark, data_dir).where("role != 'fit'")
+    parts = [held_out(held, target, *saved_model(spark, home, target)) for target in forecasting.TARGETS]
     return reduce(DataFrame.unionByName, parts).select("source_file", "line_no", "target", "q10", "q90")
 
 
 def feature_importance_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each panel column counts in the saved models, its levels added up."""
+    """How much each panel column counts in the saved models: its share of what all splits explained."""
     home, rows = trained_home(spark, data_dir), []
-    sample = panel.usable_panel(spark, data_dir).limit(0)
     for target in forecasting.TARGETS:
-        model = PipelineModel.load(f"{home}/{target}/model")
-        encoded = sample.withColumns({f"encoded_{c}": F.lit(0.0) for c in forecasting.ENCODED})
-        columns = [column for column, _ in forecasting.position_names(forecasting.features(encoded, model))]
-        totals = dict.fromkeys(forecasting.FEATURES, 0.0)
-        for column, weight in zip(columns, model.stages[-1].featureImportances.toArray()):
-            totals[column] += float(weight)
-        ranked = sorted(totals.items(), key=lambda item: (-item[1], item[0]))
+        model = saved_model(spark, home, target)[0].trees[0]
+        gains = np.bincount(model.column.ravel(), model.gain.ravel(), len(forecasting.FEATURES))
+        shares = dict(zip(forecasting.FEATURES, (gains / (gains.sum() or 1.0)).tolist(), strict=True))
+        ranked = sorted(shares.items(), key=lambda item: (-item[1], item[0]))
         rows += [(target, column, weight, rank) for rank, (column, weight) in enumerate(ranked, 1)]
     return spark.createDataFrame(rows, "target string, feature string, importance double, rank int")
 
@@ -196,11 +212,10 @@ def _forecast(spark: SparkSession, data_dir: str, scenarios: DataFrame, keys: tu
     Uses the saved models, which are trained first if there are none.
     """
     home, rows = trained_home(spark, data_dir), scenario_rows(spark, data_dir, scenarios)
-    factors = {r.target: r.factor for r in published(spark, f"{home}/factors").collect()}
+    factors = {r.target: r.factor for r in spark.read.parquet(f"{home}/factors").collect()}
     out = rows
     for target in forecasting.TARGETS:
-        scored = forecasting.predict(forecasting.encode(rows, *_saved_means(spark, home, target)), PipelineModel.load(f"{home}/{target}/model"),
-                                     published(spark, f"{home}/{target}/spreads"))
+        scored = forecasting.predict(rows, *saved_model(spark, home, target))
         low, high = evaluation.interval_bounds(F.col("predicted"), F.col("q10"), F.col("q90"), F.lit(factors[target]))
         out = out.join(scored.select(*keys, F.col("predicted").alias(f"{target}_point"), low.alias(f"{target}_lower"),
                                      high.alias(f"{target}_upper")), list(keys))
@@ -215,7 +230,7 @@ def batch_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         "request_id", *[f"{t}_{b}" for t in forecasting.TARGETS for b in ("point", "lower", "upper")],
         F.when(F.col("quantity") > 0, F.col("yield_point") / F.col("quantity")).alias("yield_per_ha"),
         *[(F.col(f"{t}_upper") - F.col(f"{t}_lower")).alias(f"{t}_width") for t in forecasting.TARGETS],
-    ), f"{_home(spark, data_dir)}/forecasts")
+    ), f"{table_home(spark, 'forecasts', data_dir)}")
 
 
 def area_sensitivity(spark: SparkSession, data_dir: str, areas=(0.5, 1.0, 2.0, 5.0)) -> DataFrame:

@@ -90,15 +90,32 @@ def published(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(f"{path}/{found[-1]}") if found else None
 
 
-def publish(df: DataFrame, path: str, kind: str = "parquet", partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Replaces a table as a whole: readers see the old version until the new one is complete."""
-    spark = df.sparkSession
+def newest(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest complete version that :func:`publish` or :func:`publish_folder` wrote, if there is one."""
+    found = _versions(spark, path)
+    return f"{path}/{found[-1]}" if found else None
+
+
+def publish_folder(spark: SparkSession, path: str, fill: Callable[[str], object]) -> str:
+    """A new version of everything that ``fill`` writes into a folder; readers see the old version until all of it is there."""
     fresh = f"{path}/unfinished-{uuid.uuid4().hex}"
-    df.write.partitionBy(*partition_by).format(kind).save(fresh)
-    system, target = _file_system(spark, f"{path}/{(_versions(spark, path) or [0])[-1] + 1}")
+    fill(fresh)
+    version = (_versions(spark, path) or [0])[-1] + 1
+    system, target = _file_system(spark, f"{path}/{version}")
+    # Another job may have published meanwhile; its version stays, and this one comes after it.
+    while system.exists(target):
+        version += 1
+        system, target = _file_system(spark, f"{path}/{version}")
     if not system.rename(spark._jvm.org.apache.hadoop.fs.Path(fresh), target):
         raise RuntimeError(f"could not publish {path}")
-    return spark.read.format(kind).load(target.toString())
+    return target.toString()
+
+
+def publish(df: DataFrame, path: str, kind: str = "parquet", partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Replaces a table as a whole: readers see the old version until the new one is complete."""
+    spark = df.sparkSession
+    done = publish_folder(spark, path, lambda fresh: df.write.partitionBy(*partition_by).format(kind).save(fresh))
+    return spark.read.format(kind).load(done)
 
 
 def table_home(spark: SparkSession, name: str, source: str) -> str:

@@ -4,11 +4,12 @@ import math
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from fieldbook.operators import evaluation, forecasting, model_studies
+from fieldbook.operators import evaluation, forecasting, model_studies, splits
 from fieldbook.plans import forecasts, incremental
 
 
@@ -36,11 +37,21 @@ def test_contributions_add_up_to_the_linear_prediction(vectors):
     assert len(first) == test.count() and all(abs(r[2]) >= abs(r[6]) for r in first)
 
 
-def test_forest_and_resampled_trees_predict_unseen_rows(vectors):
+def test_forest_predicts_unseen_rows(vectors):
     assert evaluation.regression_metrics(model_studies.second_learner(vectors, trees=10), ()).first().r2 > 0.8
-    band = model_studies.bootstrap_band(vectors, members=3, trees=5, depth=3).collect()
-    assert len(band) == 120 and all(r.band_low <= r.band_high and r.bootstrap_std >= 0 for r in band)
-    assert any(r.bootstrap_std > 0 for r in band)
+
+
+def test_band_of_predictions(spark):
+    values = [4.0, 1.0, 9.0, 2.0, 30.0]
+    row = spark.createDataFrame([(values,)], "p array<double>").select(*model_studies.band(F.col("p"), 5)).first()
+    assert list(row) == pytest.approx([np.percentile(values, 10), np.percentile(values, 90), np.std(values, ddof=1)])
+
+
+def test_resamples_drawn_together_equal_those_drawn_alone(spark):
+    rows = spark.range(500).select(F.lit("f").alias("source_file"), F.col("id").alias("line_no"))
+    together = F.transform(F.sequence(F.lit(0), F.lit(2)), lambda m: splits.bootstrap_multiplicity(m))
+    alone = F.array(*[splits.bootstrap_multiplicity(m) for m in range(3)])
+    assert rows.where(together != alone).count() == 0
 
 
 def test_shuffling_moves_one_feature_and_keeps_its_values(spark):

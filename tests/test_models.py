@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldbook.operators import evaluation, forecasting
-from fieldbook.plans import models, panel
-from fieldbook.session import table_home
+from fieldbook.plans import model_studies, models, panel
+from fieldbook.session import newest, table_home
 
 
 def test_a_leaking_feature_stops_the_job():
@@ -28,7 +28,10 @@ def test_target_means_of_other_folds(spark):
 
 def test_training_and_forecasts(spark, sf_small):
     metrics = {(r.target, r.metric): r.value for r in models.train_forecast_models(spark, sf_small).collect()}
-    stored = spark.read.parquet(f"{table_home(spark, 'forecast-models', sf_small)}/predictions")
+    home = newest(spark, table_home(spark, "forecast-models", sf_small))
+    stored = spark.read.parquet(f"{home}/predictions")
+    assert spark.read.parquet(f"{home}/baselines").where("name = 'comparison'").count() == 2
+    assert spark.read.parquet(f"{home}/cross-validation").groupBy("target").count().where("count = 7").count() == 2
     means = stored.where("split = 'calibration'").groupBy("target", "crop").agg(F.avg("actual").alias("mean"))
     base = evaluation.regression_metrics(stored.where("split = 'test'").join(means, ["target", "crop"]).withColumn(
         "predicted", F.col("mean")), ("target",)).collect()
@@ -51,3 +54,12 @@ def test_training_and_forecasts(spark, sf_small):
     vectors = models.feature_matrix(spark, sf_small)
     assert vectors.where("size(features) != size(feature_names) or label is null").count() == 0
     assert vectors.count() == 2 * panel.usable_panel(spark, sf_small).count()
+
+    parts = model_studies.explain_forecasts(spark, sf_small).groupBy("request_id", "target", "bias", "log_prediction").agg(
+        F.sum("contribution").alias("added"), F.count_distinct("feature").alias("n"))
+    points = forecasts.select("request_id", F.explode(F.create_map(F.lit("yield"), "yield_point", F.lit("cost"), "cost_point")).alias("target", "point"))
+    compared = parts.join(points, ["request_id", "target"])
+    back = F.greatest(F.exp("log_prediction") - 1, F.lit(0.0))
+    assert compared.where((F.col("n") == 15) & (F.abs(F.expr("bias + added - log_prediction")) < 1e-9)
+                          & (F.abs(back - F.col("point")) <= 1e-9 * (1 + back))).count() == 2 * requests
+    assert parts.select("target", "bias").distinct().count() == 2
