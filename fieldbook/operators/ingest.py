@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fieldbook.functions import refdata as R
 from fieldbook.functions import text as T
-from fieldbook.session import written
+from fieldbook.session import scratch_path
 
 PANEL_COLUMNS = (
     "source_file", "line_no", "year", "state", "recommended_zone", "crop", "variety",
@@ -151,13 +151,17 @@ TEXT_RULES = {
 
 
 def _spellings(lines: DataFrame) -> DataFrame:
-    """Every distinct text (null included) that a text rule has to read, as a table of ``column_name`` and ``cell``.
+    """Every distinct text (null included) that a text rule has to read, as a table of ``cell``, in a folder for each ``column_name``.
 
-    It is small but dealt to as many files as there are cores, as the rules are costly.
+    So Spark knows the size of each column's own spellings. They are dealt to as many
+    tasks as there are cores, as the rules are costly.
     """
+    spark = lines.sparkSession
     cells = [F.struct(F.lit(name).alias("column_name"), T.null_cells(F.col(RAW_TEXT[name])).alias("cell")) for name in TEXT_RULES]
-    return written(lines.select(F.explode(F.array(*cells)).alias("c")).select("c.*").distinct()
-                   .repartition(lines.sparkSession.sparkContext.defaultParallelism), "spellings")
+    path = scratch_path(spark, "spellings")
+    lines.select(F.explode(F.array(*cells)).alias("c")).select("c.*").distinct().repartition(
+        spark.sparkContext.defaultParallelism).write.partitionBy("column_name").parquet(path)
+    return spark.read.schema("cell string, column_name string").parquet(path)
 
 
 def annotate(canonical_raw: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
@@ -169,8 +173,8 @@ def annotate(canonical_raw: DataFrame, vocabulary: DataFrame | None = None) -> D
 
     Text columns repeat a limited vocabulary, so each rule runs once per distinct
     spelling and its result is joined back. One scan collects the spellings of all
-    columns into a stored table, so Spark knows its size and broadcasts it only
-    where it is small. ``vocabulary`` is the frame the spellings are read from
+    columns and stores them by column, so Spark broadcasts those that are small, even
+    where another column has millions. ``vocabulary`` is the frame the spellings are read from
     (default: the input); the raw scan spares a second de-duplication.
     """
     spellings = _spellings(canonical_raw if vocabulary is None else vocabulary)

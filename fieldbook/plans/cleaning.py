@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fieldbook.operators import ingest, spelling
 from fieldbook.plans import panel
 from fieldbook.sources import tables
-from fieldbook.sources.fingerprint import table_fingerprint
+from fieldbook.sources.fingerprint import fingerprint
 
 
 def _col(spark, data_dir, table, column) -> DataFrame:
@@ -152,7 +152,8 @@ def unit_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def panel_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table_fingerprint(tables.crop_returns(spark, data_dir))
+    """The fingerprint of all delivered returns, from the stored sums of their files."""
+    return fingerprint(panel.file_totals(spark, data_dir), tables.crop_returns(spark, data_dir).columns)
 
 
 def returns_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,15 +162,14 @@ def returns_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _provenance(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = tables.crop_returns(spark, data_dir)
-    counts = raw.agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows_raw"),
+    counts = panel.file_totals(spark, data_dir).agg(
+        F.coalesce(F.sum("n_rows"), F.lit(0)).cast("bigint").alias("rows_raw"),
         F.count_distinct("source_file").cast("bigint").alias("n_files"),
-        F.min("received_at").alias("first_received"),
-        F.max("received_at").alias("last_received"),
+        F.min("first_received").alias("first_received"),
+        F.max("last_received").alias("last_received"),
     )
     clean = panel.clean_returns(spark, data_dir).agg(F.count(F.lit(1)).cast("bigint").alias("rows_clean"))
-    digest = table_fingerprint(raw).select("fingerprint")
+    digest = panel_fingerprint(spark, data_dir).select("fingerprint")
     return counts.crossJoin(clean).crossJoin(digest).select(
         F.lit("crop_returns").alias("source"), "rows_raw", "rows_clean", "n_files", "first_received",
         "last_received", "fingerprint", F.current_timestamp().alias("loaded_at"),

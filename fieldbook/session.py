@@ -48,16 +48,42 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def data_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """The files of a table: a digest of each one's name, size and time, and its path."""
+    system, target = _file_system(spark, path)
+    files, found = system.listFiles(target, True), {}
+    while files.hasNext():
+        file = files.next()
+        if not file.getPath().getName().startswith(("_", ".")):
+            stamp = f"{file.getPath()}:{file.getLen()}:{file.getModificationTime()}"
+            found[hashlib.sha256(stamp.encode()).hexdigest()[:32]] = file.getPath().toString()
+    return found
+
+
 def files_stamp(spark: SparkSession, *paths: str) -> str:
     """A digest of the names, sizes and times of the tables' files; it changes when files are added or replaced."""
-    found = []
-    for path in paths:
-        system, target = _file_system(spark, path)
-        files = system.listFiles(target, True)
-        while files.hasNext():
-            file = files.next()
-            found.append(f"{file.getPath()}:{file.getLen()}:{file.getModificationTime()}")
-    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:32]
+    found = sorted(stamp for path in paths for stamp in data_files(spark, path))
+    return hashlib.sha256("\n".join(found).encode()).hexdigest()[:32]
+
+
+def grown_table(spark: SparkSession, home: str, files: dict[str, str], build: Callable[[list[str], DataFrame | None], DataFrame]) -> list[str]:
+    """The folders of a table that grows with its input files; only files that are new are handed to ``build``.
+
+    ``build`` gets their paths and the table so far, if there is one, and returns the
+    rows to add. ``home`` also holds the list of files that each folder was made from;
+    rows count once they are in it. When a file was replaced or removed, all are read anew.
+    """
+    listed = published(spark, f"{home}/files")
+    made = {r["file"]: r["part"] for r in listed.collect()} if listed is not None else {}
+    if not made.keys() <= files.keys():
+        made = {}
+    if new := sorted(files.keys() - made.keys()):
+        part = f"{home}/parts/{uuid.uuid4().hex}"
+        earlier = spark.read.parquet(*sorted(set(made.values()))) if made else None
+        build([files[file] for file in new], earlier).write.parquet(part)
+        made |= dict.fromkeys(new, part)
+        publish(spark.createDataFrame(sorted(made.items()), "file string, part string"), f"{home}/files")
+    return sorted(set(made.values()))
 
 
 def derived_table(spark: SparkSession, name: str, sources: tuple[str, ...], build: Callable[[], DataFrame]) -> DataFrame:
