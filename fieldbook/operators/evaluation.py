@@ -13,15 +13,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldbook.operators.quantiles import group_medians, group_quantiles, select_ranked
+from fieldbook.session import written
 
 GROUP = ("model", "target", "split")
 NOMINAL = 0.80
 
 
+def _small(groups: DataFrame) -> DataFrame:
+    """Statistics of groups, stored first: Spark then knows their size and sends them to the predictions, which stay where they are."""
+    return written(groups, "group-statistics")
+
+
 def _metrics(df: DataFrame, keys, a: Column, p: Column) -> DataFrame:
     keys = list(keys)
     pairs = df.select(*keys, a.alias("_a"), p.alias("_p")).where(F.col("_a").isNotNull() & F.col("_p").isNotNull())
-    first = pairs.groupBy(*keys).agg(F.avg("_a").alias("_ma"), F.avg(F.abs("_a")).alias("_mabs"))
+    first = _small(pairs.groupBy(*keys).agg(F.avg("_a").alias("_ma"), F.avg(F.abs("_a")).alias("_mabs")))
     joined = pairs.join(first, keys) if keys else pairs.crossJoin(first)
     t = 1e-6 * F.greatest(F.col("_mabs"), F.lit(1.0))
     err = F.col("_a") - F.col("_p")
@@ -76,8 +82,7 @@ def residual_frame(preds: DataFrame) -> DataFrame:
 
 
 def residual_histogram(residuals: DataFrame, bins: int = 60) -> DataFrame:
-    bounds = residuals.groupBy("model", "target").agg(
-        F.min("residual").alias("_low"), F.max("residual").alias("_high"))
+    bounds = _small(residuals.groupBy("model", "target").agg(F.min("residual").alias("_low"), F.max("residual").alias("_high")))
     joined = residuals.join(bounds, ["model", "target"])
     w = (F.col("_high") - F.col("_low")) / bins
     b = F.when(w == 0, F.lit(0)).otherwise(
@@ -211,7 +216,7 @@ def calibration_table(intervals: DataFrame, n_bins: int = 10) -> DataFrame:
     probs = {f"e{i}": i / n_bins for i in range(n_bins + 1)}
     edges = group_quantiles(test, ["target"], "_mid", probs).select(
         "target", F.array_distinct(F.array(*[F.col(f"e{i}") for i in range(n_bins + 1)])).alias("_edges"))
-    edges = edges.where(F.size("_edges") >= 3)
+    edges = _small(edges.where(F.size("_edges") >= 3))
     joined = test.join(edges, "target")
     inner = F.slice(F.col("_edges"), 2, F.size("_edges") - 2)
     b = F.size(F.filter(inner, lambda e: e <= F.col("_mid"))).cast("int")
@@ -243,9 +248,9 @@ def group_mean_baselines(preds: DataFrame) -> DataFrame:
     prim = preds.where(F.col("model") == "primary")
     fit = prim.where((F.col("split") == "calibration") & F.col("actual").isNotNull())
     test = prim.where(F.col("split") == "test")
-    g = fit.groupBy("target").agg(F.avg("actual").alias("_global"))
-    crop = fit.groupBy("target", "crop").agg(F.avg("actual").alias("_crop"))
-    state = fit.groupBy("target", "state").agg(F.avg("actual").alias("_state"))
+    g = _small(fit.groupBy("target").agg(F.avg("actual").alias("_global")))
+    crop = _small(fit.groupBy("target", "crop").agg(F.avg("actual").alias("_crop")))
+    state = _small(fit.groupBy("target", "state").agg(F.avg("actual").alias("_state")))
     joined = test.join(g, "target", "left").join(crop, ["target", "crop"], "left") \
         .join(state, ["target", "state"], "left")
     clip = lambda c: F.when(c.isNotNull(), F.greatest(c, F.lit(0.0)))

@@ -9,13 +9,12 @@ Medians and quantiles come from the exact distributed selection in
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldbook.functions import refdata as R
 from fieldbook.operators.quantiles import _on, group_medians, group_quantiles
+from fieldbook.session import written
 
 TONNE = R.QUINTALS_PER_TONNE
 
@@ -280,41 +279,28 @@ DEFAULT_CORRELATION_COLUMNS = (
 )
 
 
-def _average_ranks(df: DataFrame, column: str, keys) -> DataFrame:
-    """Average rank of each row's value (ties share the mean of their positions), distributed.
+#: A value that makes up at least this share of its column is looked up in a table of at most 1000 values a column.
+_FREQUENT = 0.001
+
+
+def _average_ranks(cells: DataFrame) -> DataFrame:
+    """Adds to each cell the average ``rank`` of its ``value`` within its ``series``; ties share the mean of their positions.
 
-    Distinct values are counted by aggregation; positions come from a running
-    sum over the distinct values, computed with a range-partitioned sort and
-    per-partition offsets, so no task ever holds all rows.
+    Distinct values are counted by aggregation, and positions come from a running sum
+    over parts of their sorted order, so no task holds a whole series.
     """
-    counts = df.groupBy(F.col(column).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    ordered = counts.repartitionByRange("_v").sortWithinPartitions("_v")
-    with_part = ordered.withColumn("_pid", F.spark_partition_id())
-    part_win = Window.partitionBy("_pid").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    local = with_part.withColumn("_local", F.sum("_c").over(part_win))
-    totals = local.groupBy("_pid").agg(F.sum("_c").alias("_pc"))
-    offsets = totals.withColumn("_off", F.coalesce(F.sum("_pc").over(
-        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    ranked = local.join(F.broadcast(offsets.select("_pid", "_off")), "_pid").select(
-        "_v", ((2 * F.col("_off") + 2 * F.col("_local") - F.col("_c") + 1) / 2.0).alias("_rank"))
-    return df.join(ranked, df[column] == ranked["_v"]).select(*keys, F.col("_rank").alias(f"_rank_{column}"))
-
-
-def _rank_correlations(ranked: DataFrame, pairs) -> DataFrame:
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        ra, rb = F.col(f"_rank_{a}"), F.col(f"_rank_{b}")
-        aggs += [F.corr(ra, rb).alias(f"rho{i}"), F.stddev_pop(ra).alias(f"sa{i}"),
-                 F.stddev_pop(rb).alias(f"sb{i}")]
-    row = ranked.agg(F.count(F.lit(1)).alias("n"), *aggs)
-    out = []
-    for i, (a, b) in enumerate(pairs):
-        rho = F.when((F.col("n") >= 2) & (F.col(f"sa{i}") > 0) & (F.col(f"sb{i}") > 0),
-                     F.bround(F.col(f"rho{i}"), 4))
-        out.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), rho.alias("rho")))
-        if a != b:
-            out.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), rho.alias("rho")))
-    return row.select(F.explode(F.array(*out)).alias("r")).select("r.*")
+    counts = cells.groupBy("series", "value").agg(F.count(F.lit(1)).alias("n"))
+    parts = written(counts.repartitionByRange("series", "value").withColumn("part", F.spark_partition_id()), "value-counts")
+    series, running = Window.partitionBy("series"), Window.partitionBy("series", "part").orderBy("value")
+    sums = parts.groupBy("series", "part").agg(F.sum("n").alias("own"))
+    sums = written(sums.select("series", "part", (F.sum("own").over(series.orderBy("part")) - F.col("own")).alias("before"),
+                               F.sum("own").over(series).alias("total")), "value-parts")
+    ranks = parts.join(sums, ["series", "part"]).withColumn(
+        "rank", F.col("before") + F.sum("n").over(running) - (F.col("n") - 1) / 2)
+    ranks = written(ranks.select("series", "value", "rank", (F.col("n") >= _FREQUENT * F.col("total")).alias("frequent")), "value-ranks")
+    found = cells.join(F.broadcast(ranks.where("frequent").drop("frequent")), ["series", "value"], "left")
+    rare = found.where("rank is null").drop("rank").join(ranks.where("not frequent").drop("frequent"), ["series", "value"])
+    return found.where("rank is not null").unionByName(rare)
 
 
 def spearman_matrix(usable: DataFrame, columns=DEFAULT_CORRELATION_COLUMNS,
@@ -322,22 +308,29 @@ def spearman_matrix(usable: DataFrame, columns=DEFAULT_CORRELATION_COLUMNS,
     """Spearman rho for every ordered pair over rows where both values are present.
 
     rho is the Pearson correlation of average ranks, rounded to 4 decimals
-    half-to-even. When no column has a missing value (the usual case for the
-    usable panel) each column is ranked once; otherwise each pair is ranked on
-    its own complete rows.
+    half-to-even. All cells are ranked in one long table and then brought together
+    once by row. When no column has a missing value (the usual case for the usable
+    panel) each column is ranked once; otherwise each pair on its own complete rows.
     """
     columns, keys = list(columns), list(keys)
     present = {c: F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double")) for c in columns}
     keyed = usable.select(*keys, *[F.when(present[c], F.col(c).cast("double")).alias(c) for c in columns])
-    nulls = keyed.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns]).first()
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
-    if not any(nulls[c] for c in columns):
-        ranked = reduce(lambda l, r: l.join(r, keys), [_average_ranks(keyed, c, keys) for c in columns])
-        return _rank_correlations(ranked, pairs)
-    parts = []
-    for a, b in pairs:
-        subset = keyed.where(F.col(a).isNotNull() & F.col(b).isNotNull())
-        names = [a] if a == b else [a, b]
-        ranked = reduce(lambda l, r: l.join(r, keys), [_average_ranks(subset, c, keys) for c in names])
-        parts.append(_rank_correlations(ranked, [(a, b)]))
-    return reduce(DataFrame.unionByName, parts)
+    some_missing = any(keyed.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns]).first())
+    # A series is a column on the rows of one pair, or on all rows.
+    of = {(pair, c): f"{pair}:{c}" if some_missing else c for pair in pairs for c in pair}
+    cells = {of[pair, c]: F.when(F.col(pair[0]).isNotNull() & F.col(pair[1]).isNotNull(), F.col(c)) for pair in pairs for c in pair}
+    long = keyed.select(*keys, F.explode(F.array(*[F.struct(F.lit(s).alias("series"), v.alias("value")) for s, v in cells.items()])).alias("cell"))
+    ranked = _average_ranks(long.select(*keys, "cell.*").where("value is not null"))
+    rows = ranked.groupBy(*keys).agg(*[F.max(F.when(F.col("series") == s, F.col("rank"))).alias(f"r{i}") for i, s in enumerate(cells)])
+    at = {s: f"r{i}" for i, s in enumerate(cells)}
+
+    def rho(pair: tuple[str, str]) -> Column:
+        a, b = (F.col(at[of[pair, c]]) for c in pair)
+        known = (F.count(a) >= 2) & (F.stddev_pop(a) > 0) & (F.stddev_pop(b) > 0)
+        return F.when(known, F.bround(F.corr(a, b), 4))
+
+    row = rows.agg(*[rho(pair).alias(f"rho{i}") for i, pair in enumerate(pairs)])
+    out = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"rho{i}").alias("rho"))
+           for i, pair in enumerate(pairs) for a, b in dict.fromkeys((pair, pair[::-1]))]
+    return row.select(F.explode(F.array(*out)).alias("r")).select("r.*")
