@@ -51,7 +51,8 @@ def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
                                                  schema=types)
 
     path = scratch_path(docs.sparkSession, "phrase-index")
-    chosen.mapInArrow(index, schema).write.parquet(path)
+    # Results of several searches are put together by block, and two blocks may hold the same texts.
+    chosen.mapInArrow(index, schema).withColumn("block", F.monotonically_increasing_id()).write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
@@ -141,7 +142,7 @@ def _search(index: DataFrame, items: _Items | None, slack: int, item_type) -> Da
                 columns = [[block] * len(ids), range(len(ids)), ids, sizes.tolist(), *([list(x[k]) for x in own] for k in range(3))]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(columns, types, strict=True)], schema=types)
 
-    return index.withColumn("block", F.xxhash64("ids", "sizes", "words")).mapInArrow(run, schema)
+    return index.mapInArrow(run, schema)
 
 
 def _candidates(items: _Items, words: np.ndarray, counts: np.ndarray, positions: np.ndarray, bounds: np.ndarray):

@@ -1,7 +1,8 @@
 """Finds passwords, access keys and other secrets in texts, with SQL expressions only.
 
 Known forms are found by pattern. Beyond them, every long string of letters and
-digits is a candidate: a window slides over it, character counts are updated as
+digits is a candidate. Slashes, hyphens and underscores part strings, as they join
+the short words of addresses, paths and names in code. A window slides over it, character counts are updated as
 one character enters and one leaves, and the string is reported if the Shannon
 entropy of any window reaches the bound of the string's character class.
 """
@@ -18,18 +19,20 @@ ASSIGNMENT = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*
 #: Kind, pattern, the group that holds the secret and its least length.
 KNOWN_FORMS = (("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]{24,}", 0, 24))
 
-#: Strings that look random but are public: UUIDs, and keys that name themselves examples.
-ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"(?i)example", r"^(.)\1*$")
+#: Strings that look random but are public: keys that name themselves examples, and single repeated characters.
+ALLOWED = (r"(?i)example", r"^(.)\1*$")
 
-_ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-_CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{%d,}"
+_ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+="
+_CANDIDATE = r"(?<![A-Za-z0-9+])[A-Za-z0-9+]{%d,}={0,2}"
+#: Spans that are gathered at once, and code points of text that are searched for the ends of one.
+_GATHERED, _SEGMENT = 256, 1024
 
 
 @dataclass(frozen=True)
 class EntropyRule:
     """Least entropy in bits per character of a window, for hexadecimal strings, those without digits and others.
 
-    Long words, names in code and paths have no digits either, so the bound is higher
+    Long words and names in code have no digits either, so the bound is higher
     there: it spares nearly all of them, but also about half of all random strings of
     20 letters and an eighth of those of 32.
     """
@@ -68,10 +71,22 @@ def _spans(text: Column, pattern: str, kind: int, wanted) -> Column:
         hit = F.coalesce(wanted(pair["match"]), F.lit(False))
         return F.struct(end.alias("at"), F.when(hit, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
 
-    placed = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("spans")), step, lambda done: done["spans"])
+    def gather(done: Column, first: Column, pairs: Column) -> Column:
+        some = F.aggregate(F.slice(pairs, first, F.lit(_GATHERED)), F.struct(done["at"].alias("at"), empty.alias("spans")), step)
+        return _once(some, lambda own: F.struct(own["at"].alias("at"), F.concat(done["parts"], F.array(own["spans"])).alias("parts")))
+
+    # Each addition copies the array, so long ones are put together from parts.
+    none = F.struct(F.lit(0).alias("at"), F.slice(F.array(empty), 1, 0).alias("parts"))
+    placed = _once(pairs, lambda own: F.aggregate(
+        F.sequence(F.lit(1), F.size(own), F.lit(_GATHERED)), none, lambda done, first: gather(done, first, own), lambda done: F.flatten(done["parts"])))
     return F.when(text.rlike(pattern), placed).otherwise(empty)
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)``, where the value is computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _random(string: Column, rule: EntropyRule, allowed: tuple[str, ...]) -> Column:
     bits = F.when(string.rlike("^[0-9a-fA-F]+$"), rule.hexadecimal).when(~string.rlike("[0-9]"), rule.letters).otherwise(rule.other)
     harmless = F.lit(False)
@@ -119,12 +134,19 @@ def describe(spans: Column, kinds: int | None = None) -> Column:
 
 def redact(text: Column, spans: Column, mask: str = "[secret]") -> Column:
     """The text with every span replaced by ``mask``; overlapping spans become one."""
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        new = span["start"] >= done["at"]
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
-                        F.when(new, F.concat(done["text"], gap, F.lit(mask))).otherwise(done["text"]).alias("text"))
-
-    rest = lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text)))
-    masked = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step, rest)
-    return F.when(F.size(spans) > 0, masked).otherwise(text)
+    def between(segments: Column, start: Column, end: Column) -> Column:
+        first, last = F.floor(start / _SEGMENT).cast("int"), F.floor(end / _SEGMENT).cast("int")
+        return F.substring(F.array_join(F.slice(segments, first + 1, last - first + 1), ""), start % _SEGMENT + 1, end - start)
+
+    def masked(segments: Column) -> Column:
+        def step(done: Column, span: Column) -> Column:
+            new = span["start"] >= done["at"]
+            return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.when(new, F.concat(
+                done["text"], between(segments, done["at"], span["start"]), F.lit(mask))).otherwise(done["text"]).alias("text"))
+
+        start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+        return F.aggregate(spans, start, step, lambda done: F.concat(done["text"], between(segments, done["at"], F.length(text))))
+
+    # A place in a long text is found from its start, so the text is cut into segments first.
+    cut = F.regexp_extract_all(text, F.lit("(?s).{1,%d}" % _SEGMENT), F.lit(0))
+    return F.when(F.size(spans) > 0, _once(cut, masked)).otherwise(text)

@@ -88,6 +88,17 @@ def test_copies_of_one_item_are_searched_in_several_turns(spark, monkeypatch):
     assert sum(searched) == 60 and max(searched) <= 30
 
 
+def test_a_file_that_was_delivered_twice_counts_twice(spark, tmp_path):
+    """Both copies make up index blocks of their own, however many turns the search takes."""
+    for _ in range(2):
+        spark.createDataFrame([(1, "x one two three y"), (2, "four")], "doc_id long, text string").coalesce(1).write.mode("append").parquet(str(tmp_path))
+    index = phrase_index.build_index(spark.read.parquet(str(tmp_path)))
+    items = spark.createDataFrame([(i, "one two three") for i in range(60)], "item_id long, text string")
+    for query_bytes in (1 << 20, 250):
+        rows = phrase_index.search(index, items, query_bytes=query_bytes).collect()
+        assert sorted((r.id, len(r["items"])) for r in rows) == [(1, 60), (1, 60), (2, 0), (2, 0)]
+
+
 def test_words_near_each_other(spark):
     docs = spark.createDataFrame([(1, "x c b a y"), (2, "a " + "z " * 9 + "b c"), (3, "a b")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a b c")], "item_id long, text string")
