@@ -3,8 +3,8 @@
 ``run(spark, data_dir)`` reads the tables ``documents``, ``labels`` and
 ``benchmark`` and returns the mix. Each stage takes the documents that the one
 before kept, and its result is stored before the next one starts, so a failed run
-loses one stage at most. Rows that repeat an id stay or go together; rows with a
-null id are kept, and texts may be null, empty or of any length.
+loses one stage at most. Rows that repeat an id stay or go together, and so do rows
+without an id that have the same text. Texts may be null, empty or of any length.
 """
 
 from __future__ import annotations
@@ -21,25 +21,31 @@ from fieldbook.session import scratch_path, written
 from fieldbook.sources.tables import read_table
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Adds ``row_key``: the id, or without one a hash of the text."""
+    return docs.withColumn("row_key", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(F.lit("no id"), "text")))
+
+
+def _without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    return _keyed(docs).join(keys.select("row_key"), "row_key", "left_anti").select(docs.columns)
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that are likelier of poor than of good quality, as learned from the labelled ones."""
-    labels = read_table(spark, data_dir, "labels", ["doc_id", "quality"])
-    return _without(docs, score_quality(docs, labels).where("score < 0.5"))
+    labels = read_table(spark, data_dir, "labels", ["doc_id", "quality"]).withColumnRenamed("doc_id", "row_key")
+    return _without(docs, score_quality(_keyed(docs), labels, id_column="row_key").where("score < 0.5"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document, that of the smallest id, of each group of near-duplicates."""
-    return _without(docs, near_duplicate_groups(docs).where("component_id != doc_id"))
+    groups = near_duplicate_groups(_keyed(docs), id_column="row_key")
+    return _without(docs, groups.where("component_id != row_key"))
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents of which a twentieth or more stands word for word in the benchmark, 13 words or more at a time."""
-    found = search(build_index(docs), read_table(spark, data_dir, "benchmark", ["item_id", "text"]))
-    hit = found.select(F.col("id").alias("doc_id"), "n_words", words_hit(F.col("spans")).alias("n_hit"))
+    found = search(build_index(_keyed(docs), id_column="row_key"), read_table(spark, data_dir, "benchmark", ["item_id", "text"]))
+    hit = found.select(F.col("id").alias("row_key"), "n_words", words_hit(F.col("spans")).alias("n_hit"))
     return _without(docs, hit.where("n_hit > 0 and 20 * n_hit >= n_words"))
 
 
