@@ -133,15 +133,71 @@ def test_probabilities_add_up(spark, order):
     """After any context, the words of the vocabulary, the end and one unknown word share probability 1."""
     known = ["a b a c", "b a b b", "c a b d e", "a a", "d", "", None]
     model = ngram_model.train(spark.createDataFrame([(t,) for t in known], "text string"), order)
-    sequence, places = [], []
     chunk = next(chunks(pa.array(["a b c d e Z"]), SPACED))
     words = np.append(chunk.hash, ngram_model._END)
-    for context in itertools.product(chunk.hash[:3], repeat=2):
-        for word in words:
-            sequence += [*context, word]
-            places.append(len(sequence) - 1)
-    p = ngram_model._probabilities(model, np.array(sequence, np.uint64), np.array(places))
-    assert p.reshape(-1, len(words)).sum(1) == pytest.approx(1)
+    runs = [[ngram_model._BEGIN] * 2 + [*context, word] for context in itertools.product(chunk.hash[:3], repeat=2) for word in words]
+    places = np.flatnonzero(np.arange(5 * len(runs)) % 5 > 1)
+    numbers, _ = ngram_model._numbered(model.words, np.array(runs, np.uint64).reshape(-1), places)
+    p = ngram_model._probabilities(model, numbers, places)
+    assert p[2::3].reshape(-1, len(words)).sum(1) == pytest.approx(1)
+
+
+def plain_kneser_ney(texts, order):
+    """The same model in dictionaries: returns a function from a context and a word to a probability."""
+    grams = {order: collections.Counter()}
+    for text in texts:
+        tokens = ["<"] * (order - 1) + spaced(text) + [">"]
+        grams[order].update(tuple(tokens[i:i + order]) for i in range(len(tokens) - order + 1))
+    for size in range(order - 1, 0, -1):
+        grams[size] = collections.Counter(gram[1:] for gram in grams[size + 1])
+    discounts = {}
+    for size, counts in grams.items():
+        n1, n2, n3, n4 = (sum(c == k for c in counts.values()) for k in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2)
+        raw = 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3
+        discounts[size] = [0, *(min(max(d, 0.1), k - 0.05) for k, d in enumerate(raw, 1))]
+    after = {size: collections.defaultdict(list) for size in grams}
+    for size, counts in grams.items():
+        for gram, count in counts.items():
+            after[size][gram[:-1]].append(count)
+
+    def probability(context, word, size=order):
+        if size == 0:
+            return 1 / (len(grams[1]) + 1)
+        below = probability(context[1:], word, size - 1)
+        seen = after[size].get(context)
+        if not seen:
+            return below
+        take = lambda count: discounts[size][min(count, 3)]
+        count = grams[size][*context, word]
+        return (count - take(count) + sum(map(take, seen)) * below) / sum(seen)
+    return probability
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_scores_equal_a_plain_model(spark, docs, found, order, monkeypatch):
+    """Also for unseen texts, and with counts that are too large for a byte of a stored table."""
+    probability = plain_kneser_ney(found, order)
+    unseen = ["one river the w of", "straw straw mill", None, "a b d", "a b c a b c"] + found[8:30:3]
+    rows = spark.createDataFrame(list(enumerate(unseen)), "doc_id long, text string")
+    wanted = []
+    for text in unseen:
+        tokens = ["<"] * (order - 1) + spaced(text) + [">"]
+        wanted.append(sum(math.log10(probability(tuple(tokens[i:i + order - 1]), tokens[i + order - 1]))
+                          for i in range(len(tokens) - order + 1)))
+    for large in (255, 3):
+        monkeypatch.setattr(ngram_model, "_LARGE", large)
+        scores = {r.doc_id: r.score for r in ngram_model.score(rows, ngram_model.train(docs, order)).collect()}
+        assert [scores[i] for i in range(len(unseen))] == pytest.approx(wanted)
+
+
+def test_counts_of_any_size(tmp_path):
+    keys = np.sort(np.random.default_rng(0).integers(0, 1 << 64, 500, dtype=np.uint64))
+    values = np.arange(500)[:, None] << 30
+    table = ngram_model.Table((ngram_model._write(str(tmp_path), keys, values),), (0,), 1, 500, 0, 0, 0, 0, 0)
+    places, found = ngram_model._lookup(table, np.append(keys, keys[:9] + np.uint64(1 << 40)), np.zeros(509, np.int32))
+    assert places.tolist() == [*range(500), *[-1] * 9]
+    assert found[:, 0].tolist() == [*values[:, 0].tolist(), *[0] * 9]
 
 
 def test_mix(docs, found):
