@@ -182,3 +182,22 @@ def profit_waterfall(assessed: DataFrame) -> DataFrame:
         F.struct(F.lit(3).alias("step"), F.lit("Profit").alias("component"), F.col("profit").alias("amount")),
     )
     return assessed.select("request_id", F.explode(parts).alias("w")).select("request_id", "w.*")
+
+
+def reissued_changes(requests: DataFrame, outputs: DataFrame) -> DataFrame:
+    """The current forecast of each request against the one that it replaced: yield, cost, and profit or loss."""
+    columns = ("model_version", "yield_point", "cost_point")
+    latest = latest_forecasts(outputs)
+    replaced = latest_forecasts(outputs.join(latest.select("request_id", F.col("output_id").alias("_current")), "request_id")
+                                .where("output_id != _current").drop("_current"))
+    named = lambda df, side: df.select("request_id", *[F.col(c).alias(f"{side}_{c}") for c in columns])
+    asked = distinct_requests(requests.select("request_id", "crop", "year", "price_override", "cost_override", "price_shift_pct"))
+    both = with_indicative_price(named(replaced, "old").join(named(latest, "new"), "request_id").join(asked, "request_id"))
+    profit = lambda side: F.col(f"{side}_yield_point") * assessment_price() - F.coalesce("cost_override", f"{side}_cost_point")
+    change = lambda c: 100 * _safe_div(F.col(f"new_{c}") - F.col(f"old_{c}"), F.col(f"old_{c}"))
+    gains = lambda side: F.coalesce(F.col(f"{side}_profit") > 0, F.lit(False))
+    return both.select(
+        "request_id", F.col("old_model_version").alias("old_version"), F.col("new_model_version").alias("new_version"),
+        change("yield_point").alias("yield_change_pct"), change("cost_point").alias("cost_change_pct"),
+        profit("old").alias("old_profit"), profit("new").alias("new_profit"),
+    ).withColumn("outlook_changed", gains("old") != gains("new"))
