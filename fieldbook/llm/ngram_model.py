@@ -25,6 +25,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -155,7 +156,7 @@ def _numbered(words: Table, sequence: np.ndarray, places: np.ndarray) -> tuple[n
 
     Begin tokens are 0, known words and the end start from 1, and all unknown words share one number.
     """
-    keys, back = np.unique(_key([sequence[places]]), return_inverse=True)
+    back, keys = pd.factorize(_key([sequence[places]]))
     place, seen = _lookup(words, keys, _shard([keys], keys, len(words.paths)))
     numbers = np.zeros(len(sequence), np.uint64)
     numbers[places] = (np.where(place < 0, words.entries, place) + 1)[back]
@@ -172,12 +173,13 @@ def _key(columns: list[np.ndarray]) -> np.ndarray:
 
 def _shard(columns: list[np.ndarray], keys: np.ndarray, shards: int) -> np.ndarray:
     """Where n-grams are stored: those of one context together, unless it is a single word or the begin of a text."""
+    kind = np.uint16 if shards <= 1 << 16 else np.int32  # numpy sorts short numbers much faster
     if len(columns) == 1:
-        return (scramble(keys) % np.uint64(shards)).astype(np.int32)
+        return (scramble(keys) % np.uint64(shards)).astype(kind)
     spread = scramble(columns[-1]) % np.uint64(_SPREAD)
     if len(columns) > 2:
         spread *= columns[-2] == 0
-    return ((_key(columns[:-1]) + spread) % np.uint64(shards)).astype(np.int32)
+    return ((_key(columns[:-1]) + spread) % np.uint64(shards)).astype(kind)
 
 
 def _added_up(columns: list[np.ndarray], counts: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
@@ -212,11 +214,16 @@ def _unpacked(data: bytes, columns: int) -> list[np.ndarray]:
     return [np.cumsum(out[0], dtype=np.uint64), *out[1:]]
 
 
+def _by_shard(shard: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that puts rows of one shard together, and where each shard's begin."""
+    return np.argsort(shard, kind="stable"), np.cumsum([0, *np.bincount(shard, minlength=shards)])
+
+
 def _dealt(columns: list[np.ndarray], shard: np.ndarray, shards: int) -> Iterator[tuple[int, bytes]]:
     """Packs the rows of each shard, sorted by the first column."""
     order = np.argsort(columns[0])
-    order = order[np.argsort(shard[order], kind="stable")]
-    bounds = np.searchsorted(shard[order], np.arange(shards + 1))
+    own, bounds = _by_shard(shard[order], shards)
+    order = order[own]
     for s in np.flatnonzero(np.diff(bounds)):
         yield int(s), _packed([c[order[bounds[s]:bounds[s + 1]]] for c in columns])
 
@@ -240,8 +247,10 @@ def _counted(order: int, shards: int, words: Table | None = None):
                 if words:
                     sequence, _ = _numbered(words, sequence, places)
                 columns = [sequence[places - k] for k in range(order - 1, -1, -1)]
-                _, grams, counts = _added_up(columns, np.ones(len(places), np.int64))
-                held.append([*grams, counts])
+                counts = np.ones(len(places), np.int64)
+                if order == 1:  # longer n-grams seldom occur twice in a few megabytes
+                    _, columns, counts = _added_up(columns, counts)
+                held.append([*columns, counts])
                 if sum(len(part[0]) for part in held) >= _GATHERED:
                     yield from deal(held)
                     held = []
@@ -378,7 +387,7 @@ def _mapped(uri: str, columns: int) -> tuple:
         os.close(handle)
         fs.copy_files(path, local, source_filesystem=system, destination_filesystem=fs.LocalFileSystem())
         path = local
-    data = np.memmap(path, np.uint8, "r")
+    data = np.asarray(np.memmap(path, np.uint8, "r"))
     if copied:
         os.unlink(path)  # the mapping keeps its pages until the worker ends
     entries, bits, large, whole = data[:32].view(np.int64).tolist()
@@ -389,9 +398,8 @@ def _mapped(uri: str, columns: int) -> tuple:
 
 
 def _lookup(table: Table, keys: np.ndarray, shard: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The place of each key in the table, -1 where it lacks it, and its values, then 0. Sorted keys read pages once."""
-    order = np.argsort(shard, kind="stable")
-    bounds = np.searchsorted(shard[order], np.arange(len(table.paths) + 1))
+    """The place of each key in the table, -1 where it lacks it, and its values, then 0."""
+    order, bounds = _by_shard(shard, len(table.paths))
     places, out = np.full(len(keys), -1), np.zeros((len(keys), table.columns), np.int64)
     for s in np.flatnonzero(np.diff(bounds)):
         if table.paths[s] is None:
@@ -410,18 +418,15 @@ def _lookup(table: Table, keys: np.ndarray, shard: np.ndarray) -> tuple[np.ndarr
         hit = (low < end) & (known[np.minimum(low, len(known) - 1)] == wanted)
         at, low = at[hit], low[hit]
         places[at], out[at] = low + table.before[s], values[low]
-        if len(large):
-            row = np.minimum(np.searchsorted(large, low), len(large) - 1)
-            listed = large[row] == low
-            out[at[listed]] = full[row[listed]]
+        listed = np.flatnonzero((values[low] == _LARGE).any(1))
+        out[at[listed]] = full[np.searchsorted(large, low[listed])]
     return places, out
 
 
 def _found(table: Table, columns: list[np.ndarray], context: bool = False) -> np.ndarray:
-    """The values of n-grams, or of contexts, each different one looked up once."""
-    keys, first, back = np.unique(_key(columns), return_index=True, return_inverse=True)
-    shard = _shard([keys] if context else [c[first] for c in columns], keys, len(table.paths))
-    return _lookup(table, keys, shard)[1][back]
+    """The values of n-grams, or of contexts."""
+    keys = _key(columns)
+    return _lookup(table, keys, _shard([keys] if context else columns, keys, len(table.paths)))[1]
 
 
 def _probabilities(model: Model, sequence: np.ndarray, places: np.ndarray) -> np.ndarray:
