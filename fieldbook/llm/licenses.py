@@ -39,11 +39,23 @@ NOTICES = (
     ("redistribution and use in source and binary forms with or without modification are permitted "
      "provided that the following conditions are met", "bsd"),
     ("this work is licensed under a creative commons attribution 4 0 international license", "cc-by"),
+    ("this program is free software you can redistribute it and or modify it under the terms of the gnu affero "
+     "general public license as published by the free software foundation", "agpl"),
+    ("this library is free software you can redistribute it and or modify it under the terms of the gnu lesser "
+     "general public license as published by the free software foundation", "lgpl"),
+    ("this work is licensed under a creative commons attribution noncommercial 4 0 international license", "cc-by-nc"),
+    ("this work is licensed under a creative commons attribution noderivatives 4 0 international license", "cc-by-nd"),
+    ("this work is licensed under a creative commons attribution sharealike 4 0 international license", "cc-by-sa"),
+    ("this work is licensed under a creative commons attribution noncommercial noderivatives 4 0 international license", "cc-by-nc-nd"),
+    ("this work is licensed under a creative commons attribution noncommercial sharealike 4 0 international license", "cc-by-nc-sa"),
 )
 
 #: Words that name a licence: a block without them isn't that notice, however many of the others it has.
 NAMES = ("apache", "gnu", "mit")
 
+#: Words that make another licence of a similar notice: a block with others than the notice's own isn't that notice.
+QUALIFIERS = ("affero", "lesser", "noncommercial", "noderivatives", "sharealike")
+
 
 def _phrase_pattern(phrase: str) -> str:
     """Matches a phrase's first word where the others follow it, so that overlapping places count."""
@@ -94,7 +106,7 @@ def notice_blocks(docs: DataFrame, notices: tuple[tuple[str, str], ...], contain
                   text_column: str = "text") -> DataFrame:
     """Every block of text that contains at least ``containment`` of a notice's different words.
 
-    It must also contain those of ``NAMES`` that the notice has. Blocks are twice as
+    It must also contain those of ``NAMES`` that the notice has, and the same ``QUALIFIERS``. Blocks are twice as
     long as the longest notice and start every half of that.
     Returns the id, ``start`` (word number), ``label`` and ``score``.
     """
@@ -113,10 +125,11 @@ def notice_blocks(docs: DataFrame, notices: tuple[tuple[str, str], ...], contain
         prefix = ranked[:len(own) - needed + 1]
         rare |= {w for w in prefix if w in frequency}
         rows += [(label, order.index(w) + 1, len(own) - i, len(own), needed, [order.index(x) + 1 for x in ranked],
-                  [order.index(x) + 1 for x in own if x in NAMES])
+                  [order.index(x) + 1 for x in own if x in NAMES or x in QUALIFIERS],
+                  [order.index(x) + 1 for x in vocabulary if x in QUALIFIERS and x not in own])
                  for i, w in enumerate(prefix)]
     templates = docs.sparkSession.createDataFrame(
-        rows, "label string, rank int, left int, size int, needed int, ranks array<int>, names array<int>")
+        rows, "label string, rank int, left int, size int, needed int, ranks array<int>, names array<int>, others array<int>")
 
     candidates = docs.where(F.col(text_column).rlike(f"(?i)(?<!{WORD})(?:{'|'.join(sorted(rare)) or '(?!)'})(?!{WORD})"))
     ranked_words = F.array(*map(F.lit, order))
@@ -129,5 +142,5 @@ def notice_blocks(docs: DataFrame, notices: tuple[tuple[str, str], ...], contain
     pairs = blocks.select("*", F.posexplode("own").alias("place", "rank")).join(F.broadcast(templates), "rank")
     pairs = pairs.where(F.least(F.col("left"), F.size("own") - F.col("place")) >= F.col("needed"))
     shared = F.size(F.array_intersect("own", "ranks"))
-    named = F.size(F.array_except("names", "own")) == 0
+    named = (F.size(F.array_except("names", "own")) == 0) & ~F.arrays_overlap("others", "own")
     return pairs.where((shared >= F.col("needed")) & named).select(id_column, "start", "label", (shared / F.col("size")).alias("score")).distinct()
