@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbook.operators import geo, rollups
 from fieldbook.plans import panel
-from fieldbook.session import scratch_path
+from fieldbook.session import publish_folder, table_home
 from fieldbook.sources import tables
 
 
-def refresh_overview(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Write headline figures, yearly totals, crop mix, season mix, state roll-up and map values.
+def overview_home(spark: SparkSession, data_dir: str) -> str:
+    """Where dashboards find the overview tables: in the newest version below this folder."""
+    return table_home(spark, "overview", data_dir)
+
 
-    All tables read the same materialised usable panel. Returns one row per
-    written table with its row count, read back from the written files.
+def dashboard_overview_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes headline figures, yearly totals, crop mix, season mix, state roll-up and map values.
+
+    All tables read the same stored usable panel and appear together, as a new version
+    of the overview. Returns each table's number of rows.
     """
     usable = panel.usable_panel(spark, data_dir)
     state_rollup = rollups.by_dimension(usable, "state", None)
@@ -28,18 +35,12 @@ def refresh_overview(spark: SparkSession, data_dir: str, output_dir: str) -> Dat
         "state_rollup": state_rollup,
         "map_values": geo.choropleth(dissolved, state_rollup),
     }
-    for name, df in outputs.items():
-        df.write.mode("overwrite").parquet(f"{output_dir}/{name}")
-    counts = [
-        spark.read.parquet(f"{output_dir}/{name}").agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
-        .select(F.lit(name).alias("table_name"), "n_rows")
-        for name in outputs
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
 
+    def fill(folder: str) -> None:
+        for name, df in outputs.items():
+            df.write.parquet(f"{folder}/{name}")
 
-def dashboard_overview_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    return refresh_overview(spark, data_dir, scratch_path(spark, "dashboard_overview_refresh"))
+    done = publish_folder(spark, overview_home(spark, data_dir), fill)
+    return reduce(DataFrame.unionByName, [
+        spark.read.parquet(f"{done}/{name}").agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
+        for name in outputs])

@@ -93,12 +93,15 @@ def derived_table(spark: SparkSession, name: str, sources: tuple[str, ...], buil
     sessions share it, and new or changed files lead to a new one. It appears under
     its name only when it is complete.
     """
-    path = f"{checkpoint_root(spark)}/fieldbook/{name}/{files_stamp(spark, *sources)}"
+    return written_once(spark, f"{checkpoint_root(spark)}/fieldbook/{name}/{files_stamp(spark, *sources)}", build)
+
+
+def written_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table at ``path``, which is built and written if it isn't there; it appears only when it is complete."""
     if not path_exists(spark, path):
-        fresh = scratch_path(spark, f"{name}-unfinished")
+        fresh = f"{path}-unfinished-{uuid.uuid4().hex}"
         build().write.parquet(fresh)
         system, target = _file_system(spark, path)
-        system.mkdirs(target.getParent())
         system.rename(spark._jvm.org.apache.hadoop.fs.Path(fresh), target)
     return spark.read.parquet(path)
 
@@ -110,9 +113,9 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(int(f.getPath().getName()) for f in system.listStatus(target) if f.getPath().getName().isdigit())
 
 
-def published(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest complete version of a table that :func:`publish` writes, if there is one."""
-    found = _versions(spark, path)
+def published(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """The newest complete version of a table that :func:`publish` writes, if there is one; with ``before``, of those below it."""
+    found = [v for v in _versions(spark, path) if before is None or v < before]
     return spark.read.parquet(f"{path}/{found[-1]}") if found else None
 
 

@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldbook.operators import economics, evaluation, quantiles, splits
-from fieldbook.plans import overview
-from fieldbook.session import publish, published, scratch_path
+from fieldbook.plans import dashboard, overview
+from fieldbook.session import newest, publish, published, scratch_path
 from fieldbook.sources.fingerprint import table_fingerprint
 from fieldbook.streaming import returns
 
@@ -57,6 +57,14 @@ def test_published_table_survives_a_failed_write(spark):
     assert publish(published(spark, path).limit(1), path).count() == 1
 
 
+def test_overview_tables_have_a_lasting_place(spark, sf_small):
+    counts = {r.table_name: r.n_rows for r in dashboard.dashboard_overview_refresh(spark, sf_small).collect()}
+    home = newest(spark, dashboard.overview_home(spark, sf_small))
+    assert len(counts) == 6 and counts == {name: spark.read.parquet(f"{home}/{name}").count() for name in counts}
+    dashboard.dashboard_overview_refresh(spark, sf_small)
+    assert newest(spark, dashboard.overview_home(spark, sf_small)) != home
+
+
 def test_merging_forecasts_twice_changes_nothing(spark, sf_small):
     issued = spark.read.parquet(os.path.join(sf_small, "forecast_outputs.parquet"))
     whole = sorted(economics.latest_forecasts(issued).collect())
