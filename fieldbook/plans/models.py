@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
@@ -68,9 +69,11 @@ def saved_model(spark: SparkSession, home: str, target: str) -> tuple[forecastin
             forecasting.Spread(read("spread"), numbers["low"], numbers["high"]))
 
 
-def train(spark: SparkSession, data_dir: str, studies: bool = False) -> str:
+def train(spark: SparkSession, data_dir: str, studies: bool = False, home: str | None = None) -> str:
     """Trains, evaluates and saves the models of both targets; returns their folder.
 
+    They are in use from then on, unless they are saved at another ``home``.
+
     Beside the models it holds the predictions of all held-out rows, by target, the
     factors that calibrate the intervals, and the metrics as JSON. With ``studies`` it
     also holds the errors of a second learner, of plain means and of five folds. A new
@@ -111,12 +114,38 @@ def train(spark: SparkSession, data_dir: str, studies: bool = False) -> str:
         names = [c for c in wide.columns if c != "target"] + list(counts)
         wide.withColumns(counts).select("target", F.struct(*names).alias("metrics")).coalesce(1).write.json(f"{folder}/metrics")
 
+    return publish_folder(spark, home or _home(spark, data_dir), fill)
+
+
+def models_in_use(spark: SparkSession, data_dir: str) -> str | None:
+    return newest(spark, _home(spark, data_dir))
+
+
+def put_in_use(spark: SparkSession, data_dir: str, homes: dict[str, str]) -> str:
+    """From now on, forecasts use each target's model from its folder in ``homes``; all are switched in one step.
+
+    The models used before stay in their own folder, so the switch is undone by passing
+    that one. The record notes how many clean rows the panel has now, not at training.
+    """
+    def gathered(read: Callable[[str], DataFrame]) -> DataFrame:
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                      [read(home).where(F.col("target") == target) for target, home in homes.items()])
+
+    def fill(folder: str) -> None:
+        for target, home in homes.items():
+            _save(spark, f"{folder}/{target}", *saved_model(spark, home, target))
+        gathered(lambda home: spark.read.parquet(f"{home}/factors")).write.parquet(f"{folder}/factors")
+        gathered(lambda home: spark.read.parquet(f"{home}/predictions")).write.partitionBy("target").parquet(f"{folder}/predictions")
+        rows = F.lit(panel.clean_returns(spark, data_dir).count())
+        gathered(lambda home: spark.read.json(f"{home}/metrics")).withColumn(
+            "metrics", F.col("metrics").withField("clean_rows", rows)).coalesce(1).write.json(f"{folder}/metrics")
+
     return publish_folder(spark, _home(spark, data_dir), fill)
 
 
 def trained_home(spark: SparkSession, data_dir: str) -> str:
     """The folder of the newest saved models, which are trained first if there are none."""
-    return newest(spark, _home(spark, data_dir)) or train(spark, data_dir)
+    return models_in_use(spark, data_dir) or train(spark, data_dir)
 
 
 def train_forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
