@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldbook.operators import forecasting, trees
+from fieldbook.session import written
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +74,32 @@ def test_contributions_are_shapley_values(models, made_up):
         assert own == pytest.approx(total)
 
 
+def test_rows_are_stored_in_blocks(made_up, monkeypatch):
+    """Every pass reads what is stored, so it shouldn't unpack rows one by one, nor read those that a model leaves out."""
+    stored = []
+    monkeypatch.setattr(trees, "written", lambda df, name: stored.append(written(df, name)) or stored[-1])
+    trees.fit_together(made_up[0], {1}, trees=1, depth=1)
+    blocks = stored[0].select("set", "member", F.length("errors").alias("bytes")).collect()
+    assert len(blocks) <= 5 * 4
+    assert sum(b.bytes for b in blocks if b.member == 0) == 8 * 3200
+    assert sum(b.bytes for b in blocks if b.member == 1) == 8 * sum(i % 3 > 0 for i in range(3200))
+
+
+def test_bins_hold_the_shares_of_rows_that_they_should(spark):
+    """Also where the rows are more than the values that stand for them."""
+    n = 600_000
+    rows = spark.range(n, numPartitions=2).select(F.lit(0).alias("set"), F.array(F.pmod(F.col("id") * 7919, F.lit(n)).cast("double")).alias("x"))
+    expected = [n * (1 - math.cos(math.pi * i / trees.BINS)) / 2 for i in range(1, trees.BINS)]
+    assert trees.bin_edges(rows, 1, set())[0][0] == pytest.approx(expected, abs=n / 5000)
+
+
+def test_rows_stay_where_they_are_when_target_means_are_added(spark):
+    fit = spark.range(200_000).select(*[F.concat(F.lit(c), F.col("id") % 50).alias(c) for c in forecasting.ENCODED],
+                                      (F.col("id") % 5).cast("int").alias("fold"), (F.col("id") % 7).cast("double").alias("cost"))
+    plan = forecasting.crossfit(fit, "cost", 0.0)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("BroadcastHashJoin") == len(forecasting.ENCODED) and "SortMergeJoin" not in plan
+
+
 def test_rows_without_a_pattern(spark):
     schema = "set int, x array<double>, y double, weights array<double>"
     same = spark.createDataFrame([(0, [1.0], 5.0, [1.0])] * 20, schema)
