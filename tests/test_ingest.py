@@ -72,3 +72,10 @@ def test_odd_tables_invariants(spark, data_root):
     assert bad.count() == 0
     district = cleaning.ingest_district_returns(spark, data_dir)
     assert district.columns == clean.columns
+
+
+def test_lines_are_dealt_out_by_key_before_copies_are_removed(spark):
+    """Hardly any line is a copy, so a hash table of all lines of a task would only spill."""
+    distinct = ingest.distinct_lines(ingest.to_canonical(_lines(spark)))
+    plan = distinct._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
