@@ -79,3 +79,29 @@ def test_lines_are_dealt_out_by_key_before_copies_are_removed(spark):
     distinct = ingest.distinct_lines(ingest.to_canonical(_lines(spark)))
     plan = distinct._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
+
+
+def test_spellings_go_to_the_lines(spark, monkeypatch):
+    """Whatever Spark takes for small, no line is moved to meet its spelling; a column with too many is read line by line."""
+    lines = ingest.to_canonical(_lines(spark))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sent = ingest.annotate(lines)
+        assert "SortMergeJoin" not in sent._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    monkeypatch.setattr(ingest, "SENT_SPELLINGS", 2)
+    by_line = ingest.annotate(lines)
+    assert "Join" not in by_line._jdf.queryExecution().executedPlan().toString()
+    assert sorted(by_line.select(sent.columns).collect(), key=str) == sorted(sent.collect(), key=str)
+
+
+def test_only_repeated_lines_are_moved(spark, monkeypatch):
+    lines = ingest.to_canonical(_lines(spark))
+    # Made up for the test: a line with the key of another one and other texts stays.
+    lines = lines.unionByName(lines.where("line_no = 3").withColumn("raw_state", F.lit("Kerala")))
+    expected = sorted(ingest.distinct_lines(lines).collect(), key=str)
+    monkeypatch.setattr(ingest, "DEALT_LINES", 0)
+    assert sorted(ingest.single_lines(lines).collect(), key=str) == expected and len(expected) == 6
+    monkeypatch.setattr(ingest, "SENT_KEYS", 0)
+    assert sorted(ingest.single_lines(lines).collect(), key=str) == expected
