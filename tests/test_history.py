@@ -5,10 +5,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from fieldbook.operators import economics, history, ranking
+from fieldbook.operators import economics, history, quantiles, ranking
 from fieldbook.plans import forecasts
 from fieldbook.plans import history as plans
 from fieldbook.plans import panel
+from fieldbook.session import written
 
 
 def table(spark, path, rows, schema):
@@ -85,6 +86,20 @@ def test_backtest_of_one_year(spark, sf_small):
     assert tested.rank_agreement == pytest.approx(agreement) if len(profit) > 1 else tested.rank_agreement is None
 
 
+def test_backtest_adds_up_rows_where_they_lie(spark, monkeypatch):
+    """Rows count for every later year, so a place's rows should meet before they are repeated, and share few bins."""
+    stored = {}
+    monkeypatch.setattr(history, "written", lambda df, name: stored.setdefault(name, written(df, name)))
+    years = spark.range(4000, numPartitions=20).select(
+        F.lit("Rice").alias("crop"), F.concat(F.lit("S"), F.col("id") % 3).alias("state"), (2001 + F.col("id") % 5).cast("int").alias("year"),
+        (F.col("id") + 1.0).alias("production_quintals"), (1 + F.col("id") / 4000).alias(history.EFF), F.lit(1.0).alias(history.COST))
+    assert {r.year: r.n_states for r in history.recommendation_backtest(years).collect()} == dict.fromkeys(range(2002, 2006), 3)
+    rows = stored["rows-by-place"]
+    assert rows.count() == 4000
+    assert rows.select("state", F.input_file_name()).distinct().groupBy("state").count().agg(F.max("count")).first()[0] <= 8
+    assert rows.select(quantiles._bin(F.col(history.EFF), 0)).distinct().count() <= 65
+
+
 def test_reissued_forecasts(spark, sf_small):
     rows = {r.request_id: r for r in plans.reissued_forecast_changes(spark, sf_small).collect()}
     current = {r.request_id: r for r in forecasts.assess_profitability(spark, sf_small).collect()}
