@@ -100,6 +100,23 @@ def test_rows_stay_where_they_are_when_target_means_are_added(spark):
     assert plan.count("BroadcastHashJoin") == len(forecasting.ENCODED) and "SortMergeJoin" not in plan
 
 
+def test_targets_share_what_their_rows_have_in_common(spark, monkeypatch):
+    """Rows are prepared and summed up once, however many targets and text columns there are."""
+    texts, done = (*forecasting.ENCODED, *forecasting.LEVELS), []
+    fit = spark.range(300).select("id", *[F.concat(F.lit(c), F.col("id") % 7).alias(c) for c in texts],
+                                  *[F.col("id").cast("double").alias(c) for c in forecasting.NUMBERS], (F.col("id") % 5).cast("int").alias("fold"),
+                                  (F.col("id") % 7).cast("double").alias("production_quintals"), (F.col("id") * 2.0).alias("cost"))
+    prepare = forecasting.prepare
+    monkeypatch.setattr(forecasting, "prepare", lambda rows: done.append("prepared") or prepare(rows))
+    monkeypatch.setattr(forecasting, "written", lambda df, name: done.append(name) or written(df, name))
+    monkeypatch.setattr(trees, "fit_together", lambda rows, categories: {})
+    learned = forecasting.learn([(fit, "yield"), (fit, "cost")])
+    assert done.count("prepared") == done.count("target-sums") == 1
+    assert [own.mean for own in learned] == [pytest.approx(sum(i % 7 for i in range(300)) / 300), 299]
+    found = {r.value: r.encoding for r in learned[0].means["crop"].collect()}
+    assert found == {f"crop{i}": pytest.approx(i) for i in range(7)}
+
+
 def test_rows_without_a_pattern(spark):
     schema = "set int, x array<double>, y double, weights array<double>"
     same = spark.createDataFrame([(0, [1.0], 5.0, [1.0])] * 20, schema)
