@@ -89,6 +89,15 @@ def test_replayed_batches_count_once(spark, sf_small):
     assert returns.read_clean(spark, out).count() == returns.read_clean(spark, once).count()
 
 
+def test_lines_that_are_there_already_are_not_parsed_again(spark, sf_small, monkeypatch):
+    lines = spark.read.parquet(os.path.join(sf_small, "crop_returns.parquet")).dropDuplicates(["source_file", "line_no"]).limit(40).cache()
+    out, parsed, annotate = scratch_path(spark, "again-test"), [], returns.ingest.annotate
+    monkeypatch.setattr(returns.ingest, "annotate", lambda rows, vocabulary: parsed.append(rows.count()) or annotate(rows, vocabulary=vocabulary))
+    returns.ingest_batch(lines.where("line_no % 2 = 0"), 0, out)
+    returns.ingest_batch(lines, 1, out)
+    assert parsed[0] > 0 and sum(parsed) == 40
+
+
 def test_fingerprint_sees_where_nulls_stand(spark):
     one, other = (spark.createDataFrame([row], "a string, b string") for row in (("x", None), (None, "x")))
     assert table_fingerprint(one).first() != table_fingerprint(other).first()
