@@ -91,3 +91,15 @@ def test_assessment_of_files_in_any_order(spark, sf_small, tmp_path):
     got = incremental.streaming_forecast_assessment(spark, str(tmp_path))
     whole = forecasts.assess_profitability(spark, str(tmp_path)).select(got.columns)
     assert sorted(map(str, got.collect())) == sorted(map(str, whole.collect()))
+
+
+def test_the_linear_model_keeps_no_copies_of_its_rows(spark, monkeypatch):
+    rows = [("f", i, "fit", float(i % 10 + 2 * (i % 7)), Vectors.dense(i % 10, i % 7)) for i in range(300)]
+    vectors = spark.createDataFrame(rows, ["source_file", "line_no", "role", "label", "features"])
+    kept, cache = [], type(vectors).cache
+    monkeypatch.setattr(type(vectors), "cache", lambda df: kept.append(df) or cache(df))
+    model, means, mix, strength = model_studies.fit_linear(vectors)
+    assert not kept
+    assert (mix, strength) == (0.1, 0.001)
+    assert model.coefficients.toArray() == pytest.approx([1, 2], abs=0.01)
+    assert means == pytest.approx([4.5, sum(i % 7 for i in range(300)) / 300])
