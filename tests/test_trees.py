@@ -85,6 +85,22 @@ def test_rows_are_stored_in_blocks(made_up, monkeypatch):
     assert sum(b.bytes for b in blocks if b.member == 1) == 8 * sum(i % 3 > 0 for i in range(3200))
 
 
+def test_passes_find_their_blocks_in_memory(spark, made_up, monkeypatch):
+    """Stored blocks are read once, not for each level of each tree, and leave the memory when the models are done."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(trees, "written", lambda df, name: written(df, name).mapInArrow(counted, df.schema))
+    before = len(spark.sparkContext._jsc.getPersistentRDDs())
+    trees.fit_together(made_up[0], {1}, trees=2, depth=3)
+    assert 0 < read.value <= 5 * 4
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) == before
+
+
 def test_bins_hold_the_shares_of_rows_that_they_should(spark):
     """Also where the rows are more than the values that stand for them."""
     n = 600_000
