@@ -26,6 +26,10 @@ def test_target_means_of_other_folds(spark):
         assert got[value, fold] == pytest.approx(share * (mean(own) if own else 0) + (1 - share) * mean(others))
 
 
+def test_roles_need_no_copy_of_the_panel(spark, sf_small):
+    assert set(models.with_roles(spark, sf_small).inputFiles()) == set(panel.prepared_panel(spark, sf_small).inputFiles())
+
+
 def test_training_and_forecasts(spark, sf_small):
     metrics = {(r.target, r.metric): r.value for r in models.train_forecast_models(spark, sf_small).collect()}
     home = newest(spark, table_home(spark, "forecast-models", sf_small))
