@@ -10,7 +10,8 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from fieldbook.operators import evaluation, forecasting, model_studies, splits
-from fieldbook.plans import forecasts, incremental
+from fieldbook.plans import forecasts, incremental, panel
+from fieldbook.plans import model_studies as plans
 
 
 @pytest.fixture(scope="module")
@@ -103,3 +104,18 @@ def test_the_linear_model_keeps_no_copies_of_its_rows(spark, monkeypatch):
     assert (mix, strength) == (0.1, 0.001)
     assert model.coefficients.toArray() == pytest.approx([1, 2], abs=0.01)
     assert means == pytest.approx([4.5, sum(i % 7 for i in range(300)) / 300])
+
+
+def test_hold_out_strategies_share_the_stored_panel(spark, sf_small, monkeypatch):
+    """Rows held out at random, by state and by zone are read from it; only the split by year is stored."""
+    found = []
+
+    def caught(fits):
+        found.extend(fits)
+        raise InterruptedError
+
+    monkeypatch.setattr(forecasting, "learn_with_spreads", caught)
+    with pytest.raises(InterruptedError):
+        plans.split_strategy_evaluation(spark, sf_small)
+    stored = set(panel.prepared_panel(spark, sf_small).inputFiles())
+    assert [set(fit.inputFiles()) == stored for fit in found] == [True, True, True, False]
